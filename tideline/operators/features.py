@@ -64,7 +64,10 @@ def incident_features(incidents: DataFrame, vocab: dict[str, list[str]], keep: l
     return with_split(df, "row_id").select("row_id", "label", "features", "valid", "h", "held_out", *keep)
 
 
-def scoring_features(df: DataFrame, vocab: dict[str, list[str]], id_col: str = "id") -> DataFrame:
-    """id, features and valid of unlabelled rows."""
+def scoring_features(df: DataFrame, vocab: dict[str, list[str]], id_col: str = "id",
+                     keep: list[str] = ()) -> DataFrame:
+    """id, features and valid (and `keep` columns) of unlabelled rows."""
     cols = [id_col, "occurred_at", "weekday", "district", "x", "y"]
-    return with_features(df.select(*cols), vocab, labelled=False).select(id_col, "features", "valid")
+    extra = [c for c in keep if c not in cols]
+    return with_features(df.select(*cols, *extra), vocab, labelled=False).select(
+        *keep, id_col, "features", "valid")

@@ -109,7 +109,12 @@ def seed(points: DataFrame, k: int, key: str, seed_text: str = "0", features: st
 
 def batch_sums(rows: DataFrame, centres: Centres, dims: int, features: str = "features") -> DataFrame:
     """cluster, count and per-feature sums of the rows assigned to each old centre."""
-    assigned = rows.select(centres.nearest(features)["slot"].alias("cluster"), features)
+    from types import SimpleNamespace
+
+    from tideline.operators.scoring import score
+    bundle = SimpleNamespace(nb=None, sgd=None, pac=None, mbk=centres)
+    assigned = score(rows.select(features), bundle, ["mbk"], features, valid=None, dims=dims) \
+        .select(F.col("mbk").alias("cluster"), features)
     aggs = [F.count(F.lit(1)).alias("count")] + [F.sum(element(features, j)).alias(f"s{j}") for j in range(dims)]
     return assigned.groupBy("cluster").agg(*aggs)
 

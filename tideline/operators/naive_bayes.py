@@ -35,15 +35,16 @@ STATE_SCHEMA = "slot INT, n BIGINT, vec ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>"
 UNROLL_LIMIT = 8192
 
 
-def summarise(rows: DataFrame, d: int, label: str = "label", features: str = "features") -> DataFrame:
-    """Per-class (n, mean, m2) of training rows; rows must be valid."""
+def summarise(rows: DataFrame, d: int, label: str = "label", features: str = "features",
+              by: list[str] = ()) -> DataFrame:
+    """Per-class (n, mean, m2) of training rows (per `by` group too); rows must be valid."""
     x = [element(features, j) for j in range(d)]
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(x[j]).alias(f"mean{j}") for j in range(d)]
     aggs += [F.var_pop(x[j]).alias(f"var{j}") for j in range(d)]
-    g = rows.groupBy(F.col(label).cast("int").alias("slot")).agg(*aggs)
+    g = rows.groupBy(*by, F.col(label).cast("int").alias("slot")).agg(*aggs)
     return g.select(
-        "slot", F.col("n").cast("bigint").alias("n"),
+        *by, "slot", F.col("n").cast("bigint").alias("n"),
         F.array(*[F.col(f"mean{j}") for j in range(d)]).alias("vec"),
         F.array(*[F.col(f"var{j}") * F.col("n") for j in range(d)]).alias("m2"))
 

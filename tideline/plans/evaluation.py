@@ -27,8 +27,7 @@ def holdout_predictions(spark: SparkSession, folder: str, keep: list[str] = (),
     voc = voc or common.vocab(spark, folder)
     models = models or common.newest_models(spark, folder)
     df = common.labelled(spark, folder, voc, keep).where(F.col("valid") & F.col("held_out"))
-    preds = models.predictions("features", F.lit(True))
-    return df.select("row_id", "label", "features", *keep, *[preds[m].alias(m) for m in MODELS])
+    return models.score(df.select("row_id", "label", "features", *keep), MODELS, valid=None)
 
 
 def confusion_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,8 @@ def cluster_rows(spark: SparkSession, folder: str, voc=None) -> tuple[DataFrame,
     """Every valid incident with its nearest centre of the newest committed mbk model."""
     voc = voc or common.vocab(spark, folder)
     models = common.newest_models(spark, folder)
-    df = common.labelled(spark, folder, voc).where("valid")
-    return df.select("label", "features", models.mbk.nearest("features")["slot"].alias("cluster")), models
+    df = common.labelled(spark, folder, voc).where("valid").select("label", "features")
+    return models.score(df, ["mbk"], valid=None).withColumnRenamed("mbk", "cluster"), models
 
 
 def cluster_label_mapping(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +118,8 @@ def mapped_cluster_predictions(spark: SparkSession, folder: str) -> DataFrame:
     voc = common.vocab(spark, folder)
     mapping = {r["cluster"]: r["name"] for r in cluster_label_mapping(spark, folder).collect()}
     models = common.newest_models(spark, folder)
-    feats = common.open_features(spark, folder, voc)
-    cluster = F.when(F.col("valid"), models.mbk.nearest("features")["slot"])
+    feats = models.score(common.open_features(spark, folder, voc), ["mbk"])
+    cluster = F.col("mbk")
     mapped = F.try_element_at(F.create_map(*[x for c, n in sorted(mapping.items())
                                              for x in (F.lit(c), F.lit(n))]), cluster) if mapping else F.lit(None)
     return feats.select("id", cluster.alias("cluster"),
@@ -133,6 +132,7 @@ def nb_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     voc = common.vocab(spark, folder)
     df = common.labelled(spark, folder, voc).where("valid")
     model = NaiveBayesModel.from_state(nbm.summarise(df.where(~F.col("held_out")), common.DIMS))
-    hold = df.where("held_out").select(F.lit("nb").alias("model"), F.col("label").cast("int"),
-                                       model.predict("features").alias("pred"))
+    hold = ms.Models(model, None, None, None).score(df.where("held_out").select("label", "features"), ["nb"],
+                                                      valid=None)
+    hold = hold.select(F.lit("nb").alias("model"), F.col("label").cast("int"), F.col("nb").alias("pred"))
     return metrics.class_report(spark, metrics.confusion(hold), common.CLASSES, ["nb"])

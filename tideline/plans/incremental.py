@@ -114,18 +114,12 @@ def learn(state: TrainingState, rows: DataFrame, key: str, models=ALL_MODELS,
     return out
 
 
-def predict_wide(models: Models, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """keep... plus one predicted code column per model."""
-    preds = models.predictions("features", F.lit(True))
-    return rows.select(*keep, *[c.alias(m) for m, c in preds.items()])
-
-
 def batch_accuracy(models: Models, holdout: DataFrame, names=ALL_MODELS) -> dict:
     """Share of held-out rows predicted correctly per model, in one pass."""
-    preds = models.predictions("features", F.lit(True))
+    scored = models.score(holdout.select("label", "features"), names, valid=None)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.sum(F.when(preds[m] == F.col("label"), 1).otherwise(0)).alias(m) for m in names]
-    r = holdout.agg(*aggs).first()
+    aggs += [F.sum(F.when(F.col(m) == F.col("label"), 1).otherwise(0)).alias(m) for m in names]
+    r = scored.agg(*aggs).first()
     n = r["rows"]
     return {"rows": n, "correct": {m: int(r[m] or 0) for m in names},
             "accuracy": {m: (r[m] / n if n else None) for m in names}}

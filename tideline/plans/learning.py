@@ -180,8 +180,7 @@ def embeddings_nb_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes holdout predictions on the embeddings table."""
     df, dims = wide_rows(spark, folder)
     df = df.where("valid")
-    model = NaiveBayesModel.from_state(nbm.summarise(df.where(~F.col("held_out")), dims))
-    return df.where("held_out").select("vec_id", "label", model.predict("features").alias("pred"))
+    return naive_bayes_holdout(df, dims, "vec_id")
 
 
 def embeddings_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,5 +206,6 @@ def naive_bayes_holdout(rows: DataFrame, dims: int, key: str) -> DataFrame:
     if "held_out" not in rows.columns:
         rows = with_split(rows, key)
     model = NaiveBayesModel.from_state(nbm.summarise(rows.where(~F.col("held_out")), dims))
-    return rows.where("held_out").select(key, F.col("label").cast("int").alias("label"),
-                                         model.predict("features").alias("pred"))
+    hold = rows.where("held_out").select(key, F.col("label").cast("int").alias("label"), "features")
+    return ms.Models(model, None, None, None).score(hold, ["nb"], valid=None).select(
+        key, "label", F.col("nb").alias("pred"))

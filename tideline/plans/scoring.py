@@ -20,41 +20,32 @@ MODELS = ["nb", "sgd", "pac", "mbk"]
 
 def coded_predictions(models: ms.Models, feats: DataFrame, id_col: str = "id") -> DataFrame:
     """id and the four predicted codes (null when the features are invalid)."""
-    preds = models.predictions("features", "valid")
-    return feats.select(id_col, *[preds[m].alias(m) for m in MODELS])
+    return models.score(feats, MODELS).select(id_col, *MODELS)
 
 
 def named_predictions(models: ms.Models, feats: DataFrame, names: list[str], id_col: str = "id",
                       keep: list[str] = ()) -> DataFrame:
     """id and the four predictions decoded as category names."""
-    preds = models.predictions("features", "valid")
-    return feats.select(*keep, id_col, *[decode(preds[m], names).alias(m) for m in MODELS])
+    return models.score(feats, MODELS).select(*keep, id_col, *[decode(m, names).alias(m) for m in MODELS])
 
 
 def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes code of each open incident under the newest committed version."""
     models = common.newest_models(spark, folder)
-    feats = common.open_features(spark, folder)
-    return feats.select("id", F.when(F.col("valid"), models.nb.predict("features")).alias("pred"))
+    return models.score(common.open_features(spark, folder), ["nb"]).select("id", F.col("nb").alias("pred"))
 
 
 def linear_predict(spark: SparkSession, folder: str) -> DataFrame:
     """SGD and passive-aggressive codes of each open incident."""
     models = common.newest_models(spark, folder)
-    feats = common.open_features(spark, folder)
-    ok = F.col("valid")
-    return feats.select("id", F.when(ok, models.sgd.predict("features")).alias("sgd"),
-                        F.when(ok, models.pac.predict("features")).alias("pac"))
+    return models.score(common.open_features(spark, folder), ["sgd", "pac"]).select("id", "sgd", "pac")
 
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest stored centre and its squared distance for each open incident."""
     models = common.newest_models(spark, folder)
-    feats = common.open_features(spark, folder)
-    near = models.mbk.nearest("features")
-    ok = F.col("valid")
-    return feats.select("id", F.when(ok, near["slot"]).alias("cluster"),
-                        F.when(ok, near["value"]).alias("dist2"))
+    return models.score(common.open_features(spark, folder), ["mbk", "dist2"]).select(
+        "id", F.col("mbk").alias("cluster"), "dist2")
 
 
 def multi_model_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,15 +175,11 @@ class Models:
             raise ValueError(f"model version has {n} rows, more than {MODEL_ROW_LIMIT}")
         return cls.from_rows(rows.collect(), version)
 
-    def predictions(self, features="features", valid="valid") -> dict:
-        """Predicted code columns nb, sgd, pac, mbk (null unless `valid`)."""
-        ok = F.col(valid) if isinstance(valid, str) else valid
-        return {
-            "nb": F.when(ok, self.nb.predict(features)),
-            "sgd": F.when(ok, self.sgd.predict(features)),
-            "pac": F.when(ok, self.pac.predict(features)),
-            "mbk": F.when(ok, self.mbk.nearest(features)["slot"]),
-        }
+    def score(self, df: DataFrame, outputs=("nb", "sgd", "pac", "mbk"), features: str = "features",
+              valid: str | None = "valid") -> DataFrame:
+        """`df` with the predicted codes of the requested models (null unless `valid`)."""
+        from tideline.operators.scoring import score
+        return score(df, self, outputs, features, valid)
 
 
 def load_models(table: DataFrame, version: int) -> Models:
