@@ -118,6 +118,12 @@ class ModelStore:
     def rows(self, version: int) -> DataFrame:
         return version_rows(self.table(), version)
 
+    def committed_between(self, low: int, high: int) -> set[int]:
+        """Committed versions in [low, high] (one small listing, not one per version)."""
+        t = self.table().where(F.col("committed_at").isNotNull()
+                               & F.col("version").between(low, high)).select("version").distinct()
+        return {r[0] for r in t.collect()}
+
     def is_committed(self, version: int) -> bool:
         commits = self._read("commits")
         if commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0:
