@@ -138,3 +138,40 @@ def test_exact_ranks(spark, values):
     got = {r["row_id"]: r["rank"] for r in ranked.collect()}
     cached.unpersist()
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
+
+
+def _h(seed, key):
+    import hashlib
+    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16)
+
+
+def brute_force_seed(points, k):
+    """Plain-Python seeded k-means++ over (key, vector) pairs."""
+    chosen, keys = [], []
+    first = min(points, key=lambda p: (_h("0", p[0]), p[0]))
+    chosen.append(first[1])
+    keys.append(first[0])
+    for r in range(2, k + 1):
+        best = None
+        for key, x in points:
+            d2 = min(sum((a - b) ** 2 for a, b in zip(x, c)) for c in chosen)
+            if d2 <= 0:
+                continue
+            score = -math.log((_h(f"0:{r}", key) + 0.5) / 2 ** 32) / d2
+            if best is None or (score, key) < best[:2]:
+                best = (score, key, x)
+        if best is None:
+            break
+        chosen.append(best[2])
+        keys.append(best[1])
+    return keys, chosen
+
+
+def test_seed_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pts = [(int(i), [float(v) for v in rng.normal(size=3).round(2)]) for i in rng.permutation(300)[:120]]
+    pts += [(1000 + i, list(pts[i][1])) for i in range(5)]  # repeated points
+    df = spark.createDataFrame(pts, "row_id BIGINT, features ARRAY<DOUBLE>").repartition(4)
+    centres, keys = kmeans.seed(df, 8, "row_id")
+    want_keys, want_vecs = brute_force_seed(pts, 8)
+    assert keys == want_keys and centres.vecs == want_vecs

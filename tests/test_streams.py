@@ -35,3 +35,21 @@ def test_scoring_needs_a_committed_version(spark):
     except ms.NoCommittedVersion:
         return
     raise AssertionError("scoring without a committed version must fail")
+
+
+def test_upsert_keeps_latest_record_per_id(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tideline.plans.feeds import feed_lines
+    from tideline.sources import feeds as fd
+
+    table = streams.prediction_upsert(spark, sf001)
+    recs = fd.unlabelled_records(feed_lines(spark, sf001, "score_feed"), keep=["received_at"]) \
+        .where(F.col("id").isNotNull())
+    best = {}
+    for r in recs.collect():
+        k = (r["received_at"], r["line_id"], r["pos"])
+        if r["id"] not in best or k > best[r["id"]]:
+            best[r["id"]] = k
+    got = {r["id"]: (r["received_at"], r["line_id"], r["pos"]) for r in table.collect()}
+    assert got == best

@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tideline.functions.hashing import row_hash, uniform
+from tideline.functions.hashing import row_hash
 from tideline.functions.vectors import argmin_with_value, element, squared_distance
 
 
@@ -53,57 +55,86 @@ class Centres:
         return [(s, int(n), [float(v) for v in c]) for s, n, c in zip(self.slots, self.counts, self.vecs)]
 
 
+def _local_winner(centres: list[list[float]], dims: int, key_is_text: bool):
+    """Per-partition function: the point that wins this round's race within the partition.
+
+    Self-contained, so executors need only NumPy and Arrow.
+    """
+    chosen = np.array(centres, dtype=float).reshape(-1, dims)
+
+    def run(batches):
+        import pyarrow as pa
+
+        best = None
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            feats = rb.column(1)
+            x = feats.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, dims)
+            h = rb.column(2).to_numpy(zero_copy_only=False).astype(float)
+            if len(chosen):
+                diff = x[:, None, :] - chosen[None, :, :]
+                d2 = (diff * diff).sum(axis=2).min(axis=1)
+                ok = d2 > 0
+                score = np.full(n, np.inf)
+                score[ok] = -np.log((h[ok] + 0.5) / 4294967296.0) / d2[ok]
+            else:
+                ok = np.ones(n, dtype=bool)
+                score = h
+            if not ok.any():
+                continue
+            top = score[ok].min()
+            keys = rb.column(0).to_pylist()
+            tied = [i for i in np.flatnonzero(ok & (score == top))]
+            i = min(tied, key=lambda t: keys[t])
+            cand = (float(top), keys[i], x[i].tolist())
+            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
+                best = cand
+        if best is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([best[0]], pa.float64()),
+                 pa.array([best[1]], pa.string() if key_is_text else pa.int64()),
+                 pa.array([best[2]], pa.list_(pa.float64()))], names=["o", "k", "x"])
+
+    return run
+
+
 def seed(points: DataFrame, k: int, key: str, seed_text: str = "0", features: str = "features",
          existing: Centres | None = None) -> tuple[Centres, list]:
     """Add centres by seeded k-means++ until there are k or no point is new.
 
-    Round numbers continue from the existing centres. The squared distance to
-    the nearest chosen centre is carried as a cached column and lowered by one
-    distance per round, so a round costs one pass with a small expression.
-    Returns the centres (new ones with count 0) and the keys of the chosen
-    points.
+    Round numbers continue from the existing centres. A round is one pass
+    over the (cached) points in which every task measures its points against
+    all chosen centres with NumPy and returns only its local winner; the
+    driver keeps the best of those few rows. Returns the centres (new ones
+    with count 0) and the keys of the chosen points.
     """
     centres = Centres(list(existing.slots), list(existing.counts), [list(v) for v in existing.vecs]) \
         if existing else Centres()
     keys = []
-    if len(centres) >= k:
-        return centres, keys
-    inf = F.lit(float("inf"))
-    if centres.vecs:
-        d2 = F.least(*[squared_distance(features, c) for c in centres.vecs]) if len(centres) > 1 \
-            else squared_distance(features, centres.vecs[0])
-    else:
-        d2 = inf
-    current = points.select(key, features, d2.alias("d2")).persist()
-    cached = [current]
-    try:
-        while len(centres) < k:
-            r = len(centres) + 1
-            if r == 1:
-                order = row_hash(key, seed_text)
-                candidates = current
-            else:
-                order = -F.ln(uniform(row_hash(key, f"{seed_text}:{r}"))) / F.col("d2")
-                candidates = current.where(F.col("d2") > 0)
-            pick = candidates.select(F.min(F.struct(order.alias("o"), F.col(key).alias("k"),
-                                                    F.col(features).alias("x"))).alias("m")).first()["m"]
-            if pick is None:
+    key_type = points.schema[key].dataType
+    key_is_text = isinstance(key_type, T.StringType)
+    key_col = F.col(key) if key_is_text else F.col(key).cast("bigint")
+    dims = None
+    while len(centres) < k:
+        r = len(centres) + 1
+        seed_r = seed_text if r == 1 else f"{seed_text}:{r}"
+        if dims is None:
+            dims = len(centres.vecs[0]) if centres.vecs else \
+                (points.select(F.size(features)).first() or [0])[0]
+            if not dims:
                 break
-            vec = list(pick["x"])
-            centres.slots.append(r - 1)
-            centres.counts.append(0)
-            centres.vecs.append(vec)
-            keys.append(pick["k"])
-            if len(centres) < k:
-                nxt = current.select(key, features, F.least(F.col("d2"), squared_distance(features, vec))
-                                     .alias("d2")).persist()
-                cached.append(nxt)
-                if len(cached) > 2:
-                    cached.pop(0).unpersist()
-                current = nxt
-    finally:
-        for c in cached:
-            c.unpersist()
+        schema = f"o DOUBLE, k {'STRING' if key_is_text else 'BIGINT'}, x ARRAY<DOUBLE>"
+        cands = (points.select(key_col.alias("k"), F.col(features).alias("x"), row_hash(key, seed_r).alias("h"))
+                 .mapInArrow(_local_winner(centres.vecs if r > 1 else [], dims, key_is_text), schema).collect())
+        if not cands:
+            break
+        pick = min(cands, key=lambda c: (c["o"], c["k"]))
+        centres.slots.append(r - 1)
+        centres.counts.append(0)
+        centres.vecs.append(list(pick["x"]))
+        keys.append(pick["k"])
     return centres, keys
 
 

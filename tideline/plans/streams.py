@@ -90,27 +90,12 @@ def prediction_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current prediction per incident id; a later record for the id replaces it."""
-    voc = common.vocab(spark, folder)
-    models = common.newest_models(spark, folder)
-    records = fd.unlabelled_records(feed_lines(spark, folder, "score_feed"), keep=["received_at"])
-    scored = sc.score_records(records.where(F.col("id").isNotNull()), models, voc,
-                              keep=["line_id", "pos", "received_at"])
+    """One current prediction per incident id from score_feed read as a stream; later records replace earlier ones."""
     root = run_dir(spark, "prediction-upsert")
-    merge_by_id(scored).write.mode("overwrite").parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
-
-
-def merge_by_id(scored: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Winning record per id: latest received_at, then highest line_id, then highest pos."""
-    cols = ["line_id", "received_at", "pos", "nb", "sgd", "pac", "mbk"]
-    rows = scored.select("id", *cols)
-    if current is not None:
-        rows = rows.unionByName(current.select("id", *cols))
-    order = F.struct("received_at", "line_id", "pos")
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("w"))
-    return best.select("id", "w.line_id", "w.received_at", F.col("w.pos").cast("int").alias("pos"),
-                       "w.nb", "w.sgd", "w.pac", "w.mbk")
+    sink = sc.UpsertSink(ms.ModelStore(spark, base=common.model_table(spark, folder)), root,
+                         common.vocab(spark, folder))
+    tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, f"{root}/checkpoint")
+    return sink.table(spark).select("id", "line_id", "received_at", "pos", "nb", "sgd", "pac", "mbk")
 
 
 def score_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
