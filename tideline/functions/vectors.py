@@ -1,11 +1,4 @@
-"""Column expressions over fixed-length feature arrays.
-
-Models are small (at most a few thousand numbers), so scoring expressions
-inline their parameters as literals and unroll the arithmetic: the result is
-plain codegen-friendly arithmetic with no Python on the executors. Arg-max and
-arg-min take the greatest or least struct, which breaks ties towards the
-lowest slot.
-"""
+"""Column expressions over fixed-length feature arrays."""
 
 from __future__ import annotations
 
@@ -33,37 +26,3 @@ def all_finite(features) -> Column:
 def finite(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-
-
-def total(terms: list[Column]) -> Column:
-    """Left-to-right sum of columns."""
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
-
-
-def squared_distance(features, centre: list[float]) -> Column:
-    """Squared Euclidean distance from the array column to a literal point."""
-    return total([(element(features, j) - F.lit(float(c))) * (element(features, j) - F.lit(float(c)))
-                  for j, c in enumerate(centre)])
-
-
-def dot(features, weights: list[float]) -> Column:
-    """Dot product of the array column with literal weights."""
-    return total([element(features, j) * F.lit(float(w)) for j, w in enumerate(weights)])
-
-
-def argmax(scores: dict[int, Column]) -> Column:
-    """Slot of the highest score, the lowest slot on ties."""
-    if len(scores) == 1:
-        (slot,) = scores
-        return F.lit(slot)
-    best = F.greatest(*[F.struct(s.alias("s"), F.lit(-slot).alias("neg")) for slot, s in scores.items()])
-    return (-best["neg"]).cast("int")
-
-
-def argmin_with_value(values: dict[int, Column]) -> Column:
-    """Struct (value, slot) of the smallest value, the lowest slot on ties."""
-    structs = [F.struct(v.alias("value"), F.lit(slot).alias("slot")) for slot, v in values.items()]
-    return structs[0] if len(structs) == 1 else F.least(*structs)

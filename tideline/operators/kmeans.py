@@ -6,13 +6,13 @@ point minimising `-ln(u_r) / D2` among points with `D2 > 0` is chosen, where
 `D2` is the squared distance to the nearest chosen centre and
 `u_r = (h_r + 0.5) / 2^32` comes from the row hash with seed text `seed:r`.
 That is an exponential race, so each round samples with probability
-proportional to D2. Every round is one aggregate over the cached points that
-returns a single row; nothing else reaches the driver.
+proportional to D2. Every round is one pass over the cached points in which
+each task returns only its local winner.
 
 The update follows Sculley (2010): the whole batch is assigned to the old
 centres, then `c = (n * c + sum(x)) / (n + count)` and `n += count`; a centre
-without rows stays put. Assignment is one unrolled arg-min over literal
-centres, and the per-centre sums are a partial aggregation, so a crowded
+without rows stays put. Assignment is a vectorised arg-min over Arrow
+batches, and the per-centre sums are a partial aggregation, so a crowded
 centre costs no more shuffle than an empty one.
 """
 
@@ -21,12 +21,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.hashing import row_hash
-from tideline.functions.vectors import argmin_with_value, element, squared_distance
+from tideline.functions.vectors import element
 
 
 @dataclass
@@ -45,12 +45,6 @@ class Centres:
     def __len__(self) -> int:
         return len(self.slots)
 
-    def nearest(self, features="features") -> Column:
-        """Struct (value = squared distance, slot) of the nearest centre, lowest slot on ties."""
-        if not self.slots:
-            return F.struct(F.lit(None).cast("double").alias("value"), F.lit(None).cast("int").alias("slot"))
-        return argmin_with_value({s: squared_distance(features, c) for s, c in zip(self.slots, self.vecs)})
-
     def rows(self) -> list[tuple]:
         return [(s, int(n), [float(v) for v in c]) for s, n, c in zip(self.slots, self.counts, self.vecs)]
 

@@ -22,10 +22,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.vectors import argmax, dot
 from tideline.presets import Hyper
 
 SHARD_OUTPUT = "model STRING, shard INT, slot INT, rows BIGINT, vec ARRAY<DOUBLE>, bias DOUBLE"
@@ -51,19 +50,9 @@ class LinearModel:
         rows = sorted(rows, key=lambda r: r["slot"])
         steps = max((r["n"] for r in rows), default=0)
         return cls(np.array([list(r["vec"]) for r in rows], dtype=float),
-                   np.array([r["bias"] if r["bias"] is not None else 0.0 for r in rows], dtype=float),
+                   np.array([r["bias"] if r["bias"] is not None else np.nan for r in rows], dtype=float),
                    int(steps), [r["slot"] for r in rows])
 
-    def scores(self, features) -> dict[int, Column]:
-        return {slot: dot(features, w) + F.lit(float(b))
-                for slot, w, b in zip(self.slots, self.weights.tolist(), self.bias.tolist())}
-
-    def predict(self, features="features") -> Column:
-        """Class with the highest w.x + b (INT), the lowest code on ties."""
-        if not self.slots:
-            return F.lit(None).cast("int")
-        return argmax(self.scores(features))
-
     def rows(self, model: str) -> list[tuple]:
         return [(model, slot, int(self.steps), [float(v) for v in w], float(b))
                 for slot, w, b in zip(self.slots, self.weights.tolist(), self.bias.tolist())]
@@ -72,7 +61,7 @@ class LinearModel:
 def _shard_runner(start: dict[str, LinearModel], dims: int, hyper: dict, models: tuple[str, ...]):
     """The per-partition update loop shipped to the executors."""
     alpha, t0, c_cap = hyper["alpha"], hyper["sgd_t0"], hyper["pa_c"]
-    starts = {m: (start[m].weights.copy(), start[m].bias.copy(), start[m].steps, list(start[m].slots))
+    starts = {m: (start[m].weights.copy(), start[m].bias.copy(), start[m].steps, np.asarray(start[m].slots))
               for m in models}
 
     def run(batches):
@@ -89,7 +78,7 @@ def _shard_runner(start: dict[str, LinearModel], dims: int, hyper: dict, models:
             names, shards, slots, counts, vecs, biases = [], [], [], [], [], []
             for m in models:
                 w, b, _ = state[m]
-                for i, slot in enumerate(starts[m][3]):
+                for i, slot in enumerate(starts[m][3].tolist()):
                     names.append(m)
                     shards.append(shard)
                     slots.append(slot)
@@ -120,7 +109,7 @@ def _shard_runner(start: dict[str, LinearModel], dims: int, hyper: dict, models:
                 lab = int(labels[i])
                 if "sgd" in state:
                     w, b, t = state["sgd"]
-                    y = np.where(np.asarray(starts["sgd"][3]) == lab, 1.0, -1.0)
+                    y = np.where(starts["sgd"][3] == lab, 1.0, -1.0)
                     eta = 1.0 / (alpha * (t0 + t))
                     margin = y * (w @ x + b)
                     w *= 1.0 - eta * alpha
@@ -132,7 +121,7 @@ def _shard_runner(start: dict[str, LinearModel], dims: int, hyper: dict, models:
                     w, b, t = state["pac"]
                     xx = float(x @ x)
                     if xx > 0.0:
-                        y = np.where(np.asarray(starts["pac"][3]) == lab, 1.0, -1.0)
+                        y = np.where(starts["pac"][3] == lab, 1.0, -1.0)
                         margin = y * (w @ x + b)
                         tau = np.minimum(c_cap, np.maximum(0.0, 1.0 - margin) / xx)
                         g = tau * y

@@ -14,27 +14,22 @@ floored at eps_floor, and
     score(c) = ln(n_c / N) - 0.5 * sum_j( ln(2 pi var_cj) + (x_j - mean_cj)^2 / var_cj )
 
 The class with the highest score wins, the lowest code on ties; classes
-without a state row are never predicted.
+without a state row are never predicted. Scoring itself lives in
+tideline.operators.scoring.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.vectors import argmax, element, total
+from tideline.functions.vectors import element
 from tideline.presets import Hyper
 
 STATE_SCHEMA = "slot INT, n BIGINT, vec ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>"
 
-# Models with more class-feature terms than this are scored with array
-# functions over one literal instead of unrolled arithmetic.
-UNROLL_LIMIT = 8192
-
-
 def summarise(rows: DataFrame, d: int, label: str = "label", features: str = "features",
               by: list[str] = ()) -> DataFrame:
     """Per-class (n, mean, m2) of training rows (per `by` group too); rows must be valid."""
@@ -74,7 +69,7 @@ def update(old: DataFrame | None, rows: DataFrame, d: int, **cols) -> DataFrame:
 
 @dataclass
 class NaiveBayesModel:
-    """A collected class state, ready to score rows with literal arithmetic."""
+    """A collected class state; tideline.operators.scoring evaluates it over Arrow batches."""
 
     slots: list[int]
     counts: list[int]
@@ -106,50 +101,15 @@ class NaiveBayesModel:
         best = 0.0
         for j in range(self.dims):
             grand = sum(n * mu[j] for n, mu in zip(self.counts, self.means)) / n_all
-            ss = sum(s[j] for s in self.m2) + sum(
+            ss = sum(s[j] for s in self.m2 if s is not None) + sum(
                 n * (mu[j] - grand) * (mu[j] - grand) for n, mu in zip(self.counts, self.means))
             best = max(best, ss / n_all)
         return max(self.var_smoothing * best, self.eps_floor)
 
-    def variances(self) -> list[list[float]]:
+    def variances(self) -> list[list[float] | None]:
+        """Per-class variances; None for a class stored without its sums of squares."""
         eps = self.eps()
-        return [[s / n + eps for s in m2] for n, m2 in zip(self.counts, self.m2)]
-
-    def score_columns(self, features) -> dict[int, Column]:
-        """Log joint likelihood of each class, as columns."""
-        n_all = self.total
-        out = {}
-        for slot, n, mu, var in zip(self.slots, self.counts, self.means, self.variances()):
-            const = math.log(n / n_all) - 0.5 * sum(math.log(2.0 * math.pi * v) for v in var)
-            quad = total([(element(features, j) - F.lit(m)) * (element(features, j) - F.lit(m)) / F.lit(v)
-                          for j, (m, v) in enumerate(zip(mu, var))])
-            out[slot] = F.lit(const) - F.lit(0.5) * quad
-        return out
-
-    def predict(self, features="features") -> Column:
-        """Predicted class code (INT) of a valid feature array."""
-        if not self.slots:
-            return F.lit(None).cast("int")
-        if len(self.slots) * self.dims > UNROLL_LIMIT:
-            return self._predict_arrays(features)
-        return argmax(self.score_columns(features))
-
-    def _predict_arrays(self, features) -> Column:
-        features = F.col(features) if isinstance(features, str) else features
-        n_all = self.total
-        classes = []
-        for slot, n, mu, var in zip(self.slots, self.counts, self.means, self.variances()):
-            const = math.log(n / n_all) - 0.5 * sum(math.log(2.0 * math.pi * v) for v in var)
-            classes.append(F.struct(F.lit(slot).alias("slot"), F.lit(const).alias("c"),
-                                    F.array(*[F.lit(m) for m in mu]).alias("mu"),
-                                    F.array(*[F.lit(v) for v in var]).alias("var")))
-        scored = F.transform(F.array(*classes), lambda k: F.struct(
-            (k["c"] - F.lit(0.5) * F.aggregate(
-                F.transform(features, lambda v, j: (v - k["mu"][j]) * (v - k["mu"][j]) / k["var"][j]),
-                F.lit(0.0), lambda acc, t: acc + t)).alias("s"),
-            (-k["slot"]).alias("neg")))
-        return (-F.array_max(scored)["neg"]).cast("int")
-
+        return [None if m2 is None else [s / n + eps for s in m2] for n, m2 in zip(self.counts, self.m2)]
 
 def state_with_priors(state: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """The state with `prior = n / N` and the shared `eps` of the model."""

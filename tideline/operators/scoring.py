@@ -29,14 +29,20 @@ def _params(models) -> dict:
     out = {}
     nb = models.nb
     if nb is not None and nb.slots:
-        var = np.array(nb.variances(), dtype=float)
-        const = np.array([math.log(c / nb.total) for c in nb.counts]) \
-            - 0.5 * np.array([sum(math.log(2.0 * math.pi * v) for v in row) for row in var.tolist()])
-        out["nb"] = (np.array(nb.slots), const, np.array(nb.means, dtype=float), var)
+        keep = [i for i, v in enumerate(nb.variances()) if v is not None]
+        if keep:
+            var = np.array([nb.variances()[i] for i in keep], dtype=float)
+            const = np.array([math.log(nb.counts[i] / nb.total) for i in keep]) \
+                - 0.5 * np.array([sum(math.log(2.0 * math.pi * v) for v in row) for row in var.tolist()])
+            out["nb"] = (np.array([nb.slots[i] for i in keep]), const,
+                         np.array([nb.means[i] for i in keep], dtype=float), var)
     for name in ("sgd", "pac"):
         lm = getattr(models, name)
         if lm is not None and len(lm.slots):
-            out[name] = (np.array(lm.slots), np.asarray(lm.weights, dtype=float), np.asarray(lm.bias, dtype=float))
+            bias = np.asarray(lm.bias, dtype=float)
+            keep = np.isfinite(bias)
+            if keep.any():
+                out[name] = (np.array(lm.slots)[keep], np.asarray(lm.weights, dtype=float)[keep], bias[keep])
     if models.mbk is not None and len(models.mbk):
         out["mbk"] = (np.array(models.mbk.slots), np.array(models.mbk.vecs, dtype=float))
     return out

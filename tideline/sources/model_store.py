@@ -170,7 +170,8 @@ class Models:
         by = {m: [r for r in rows if r["model"] == m] for m in presets.MODEL_NAMES}
         nb_rows = sorted(by["nb"], key=lambda r: r["slot"])
         nb = NaiveBayesModel([r["slot"] for r in nb_rows], [int(r["n"]) for r in nb_rows],
-                             [list(r["vec"]) for r in nb_rows], [list(r["m2"]) for r in nb_rows])
+                             [list(r["vec"]) for r in nb_rows],
+                             [None if r["m2"] is None else list(r["m2"]) for r in nb_rows])
         return cls(nb, LinearModel.from_rows(by["sgd"]), LinearModel.from_rows(by["pac"]),
                    Centres.from_rows(by["mbk"]), version)
 
