@@ -104,3 +104,18 @@ def test_timestamp_rules(spark):
     assert got[3] == datetime.datetime(2011, 2, 21, 11, 24) and got[4] == datetime.datetime(2014, 3, 20, 19, 4)
     assert got[5:10] == [None] * 5
     assert got[10].hour == 2 and got[11] is None
+
+
+def test_model_store_commits_last(spark, tmp_path):
+    from tideline.plans.incremental import TrainingState
+    from tideline.sources import model_store as ms
+
+    store = ms.ModelStore(spark, str(tmp_path / "models"))
+    assert store.newest_committed() is None
+    state = TrainingState.empty(7, 39).frame(spark)
+    state.write.parquet(str(tmp_path / "models" / "versions" / "version=3"))  # data without a commit
+    assert store.newest_committed() is None and store.next_version() == 4
+    store.save(state, 4)
+    assert store.newest_committed() == 4 and store.newest_committed(below=4) is None
+    assert store.meta(4)["features"] == presets.FEATURE_NAMES
+    assert store.rows(4).count() == state.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -47,11 +49,15 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+CONNECTIONS: dict = {}
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, sf001, con, job, sql):
-    assert assert_same(job(spark, sf001), con, sql, tol=1e-7) > 0
+def test_matches_reference(spark, data_root, scale, job, sql):
+    """Clean tables and a copy with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    con = CONNECTIONS.setdefault(folder, duck(folder))
+    assert assert_same(job(spark, folder), con, sql, tol=1e-7) > 0

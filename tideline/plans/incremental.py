@@ -9,6 +9,7 @@ driver, where they become the start state of the next batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,25 +93,41 @@ class TrainingState:
 
 def learn(state: TrainingState, rows: DataFrame, key: str, models=ALL_MODELS,
           hyper: dict | None = None, seed_text: str = presets.Hyper.seed) -> TrainingState:
-    """State after one batch of training rows (label, features, h, key); rows should be cached."""
+    """State after one batch of training rows (label, features, h, key); rows should be cached.
+
+    The three learners only read the batch and their own previous state, so
+    their Spark jobs are submitted concurrently from driver threads.
+    """
     hyper = hyper or presets.Hyper.as_dict()
     d, k = state.dims, state.classes
     out = TrainingState(d, k, state.nb, state.sgd, state.pac, state.mbk)
-    if "nb" in models:
+    lin = tuple(m for m in ("sgd", "pac") if m in models)
+
+    def fit_nb():
         batch = NaiveBayesModel.from_state(nbm.summarise(rows, d), var_smoothing=hyper["var_smoothing"],
                                            eps_floor=hyper["eps_floor"])
         out.nb = merge_nb(state.nb, batch)
-    lin = tuple(m for m in ("sgd", "pac") if m in models)
-    if lin:
+
+    def fit_linear():
         start = {m: getattr(state, m) or LinearModel.zeros(k, d) for m in lin}
         fitted = linear.fit(with_shard(rows, hyper["shards"]), start, d, hyper["shards"], key, hyper, lin)
         for m in lin:
             setattr(out, m, fitted[m])
-    if "mbk" in models:
+
+    def fit_kmeans():
         centres = state.mbk
         if len(centres) < hyper["clusters"]:
             centres, _ = kmeans.seed(rows, hyper["clusters"], key, seed_text, existing=centres)
         out.mbk = kmeans.update(centres, rows, d)
+
+    tasks = ([fit_nb] if "nb" in models else []) + ([fit_linear] if lin else []) \
+        + ([fit_kmeans] if "mbk" in models else [])
+    if len(tasks) == 1:
+        tasks[0]()
+    elif tasks:
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            for f in [pool.submit(t) for t in tasks]:
+                f.result()
     return out
 
 

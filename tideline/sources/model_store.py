@@ -4,8 +4,8 @@ All four learners share one row layout, one row per model slot:
 `model, slot, n, vec, m2, bias`. A store folder holds
 
     versions/version=N/   the rows of version N (Parquet)
-    meta/version=N/       feature order, vocabularies and hyperparameters (JSON text)
-    commits/version=N/    one row with committed_at, written last (Parquet)
+    commits/version=N/    one row: committed_at and the version's feature order,
+                          vocabularies and hyperparameters as JSON, written last (Parquet)
 
 A version becomes visible only when its commit row exists, and the commit row
 is a single file written after the data job has finished, so a reader sees
@@ -135,20 +135,29 @@ class ModelStore:
 
     def save(self, state: DataFrame, version: int, meta: dict | None = None) -> None:
         """Write `state` (model, slot, n, vec, m2, bias) as `version`, then commit it."""
+        self.write_rows(state, version)
+        self.commit(version, meta)
+
+    def write_rows(self, state: DataFrame, version: int) -> None:
+        """Write the rows of an uncommitted version (invisible to readers until committed)."""
         if self.root is None:
             raise ValueError("this store has no folder to write to")
         rows = state.select(F.col("model").cast("string"), F.col("slot").cast("int"),
                             F.col("n").cast("bigint"), F.col("vec").cast("array<double>"),
                             F.col("m2").cast("array<double>"), F.col("bias").cast("double"))
         rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/versions/version={version}")
-        info = meta if meta is not None else default_meta()
-        self.spark.createDataFrame([(json.dumps(info, sort_keys=True),)], "value STRING") \
-            .coalesce(1).write.mode("overwrite").text(f"{self.root}/meta/version={version}")
-        self.spark.range(1).select(F.localtimestamp().alias("committed_at")) \
+
+    def commit(self, version: int, meta: dict | None = None) -> None:
+        """Make a written version visible: one small file with its commit time and metadata."""
+        if self.root is None:
+            raise ValueError("this store has no folder to write to")
+        info = json.dumps(meta if meta is not None else default_meta(), sort_keys=True)
+        self.spark.range(1).select(F.localtimestamp().alias("committed_at"), F.lit(info).alias("meta")) \
             .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/version={version}")
 
     def meta(self, version: int) -> dict:
-        text = self.spark.read.text(f"{self.root}/meta/version={version}").first()[0]
+        """Feature order, vocabularies and hyperparameters stored with a committed version."""
+        text = self.spark.read.parquet(f"{self.root}/commits/version={version}").first()["meta"]
         return json.loads(text)
 
 
