@@ -209,3 +209,26 @@ def naive_bayes_holdout(rows: DataFrame, dims: int, key: str) -> DataFrame:
     hold = rows.where("held_out").select(key, F.col("label").cast("int").alias("label"), "features")
     return ms.Models(model, None, None, None).score(hold, ["nb"], valid=None).select(
         key, "label", F.col("nb").alias("pred"))
+
+
+def linear_shard_sweep(spark: SparkSession, folder: str, shards=(1, 4, 16, 64)) -> DataFrame:
+    """Holdout accuracy of SGD and passive-aggressive trained with different shard counts.
+
+    Parameter mixing trades accuracy for parallelism: S = 1 is the exact
+    sequential pass, larger S runs more shards side by side and averages them.
+    """
+    voc = common.vocab(spark, folder)
+    rows = _train_rows(spark, folder, voc).persist()
+    hold = common.holdout_rows(spark, folder, voc).select("label", "features").persist()
+    out = []
+    try:
+        for s in shards:
+            start = {m: LinearModel.zeros(common.CLASSES, common.DIMS) for m in ("sgd", "pac")}
+            fitted = linear.fit(with_shard(rows, s), start, common.DIMS, s, "row_id")
+            acc = batch_accuracy(ms.Models(None, fitted["sgd"], fitted["pac"], None), hold, ("sgd", "pac"))
+            out += [(s, m, int(acc["rows"]), acc["correct"][m], acc["accuracy"][m]) for m in ("sgd", "pac")]
+    finally:
+        rows.unpersist()
+        hold.unpersist()
+    return spark.createDataFrame(out, "shards INT, model STRING, holdout_rows BIGINT, correct BIGINT, "
+                                      "accuracy DOUBLE")

@@ -35,13 +35,6 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """work_dir, also registered for Dataset.checkpoint()."""
-    d = work_dir(spark)
-    spark.sparkContext.setCheckpointDir(f"{d}/rdd-checkpoints")
-    return d
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`."""
     return f"{work_dir(spark)}/tideline/{job}-{uuid.uuid4().hex[:12]}"
