@@ -46,6 +46,12 @@ CASES = [
     (evaluation.cluster_profile, ref.CLUSTER_PROFILE),
     (evaluation.nb_holdout_report, ref.NB_HOLDOUT_REPORT),
     (learning.majority_baseline, ref.MAJORITY_BASELINE),
+    (learning.kmeans_update, ref.CENTRES_AFTER_BATCH),
+    (learning.nb_state_merge, ref.NB_MERGED_STATE),
+    (learning.embeddings_nb_holdout, ref.WIDE_NB_HOLDOUT),
+    (feeds.envelope_explode, ref.ENVELOPE_RECORD_KEYS),
+    (feeds.feed_line_audit, ref.FEED_LINE_STATUS),
+    (evaluation.mapped_cluster_predictions, ref.MAPPED_CLUSTER_NAMES),
 ]
 
 

@@ -302,3 +302,82 @@ p AS (SELECT k, slot FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY
 conf AS (SELECT 'nb' AS model, h.label, p.slot AS pred, count(*) AS rows FROM held h JOIN p ON p.k = h.row_id
          GROUP BY h.label, p.slot)""",
     "SELECT 'nb' AS model")
+
+_V5 = "SELECT 5"
+
+CENTRES_AFTER_BATCH = f"""WITH {LABELLED}, {TRAINING}, {_model(_V5)},
+xr AS (SELECT t.row_id AS k, j, t.features[j] AS x FROM train t, range(1, 8) t2(j)),
+d AS (SELECT xr.k, c.slot, sum((xr.x - c.c) * (xr.x - c.c)) AS d FROM xr JOIN km_c c USING (j) GROUP BY xr.k, c.slot),
+a AS (SELECT k, slot FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY d, slot) AS rn FROM d) WHERE rn = 1),
+s AS (SELECT a.slot, xr.j, count(*) AS cnt, sum(xr.x) AS sx FROM a JOIN xr USING (k) GROUP BY a.slot, xr.j),
+old AS (SELECT slot, n, j, vec[j] AS c FROM m, range(1, 8) t(j) WHERE model = 'mbk')
+SELECT o.slot, (max(o.n) + coalesce(max(s.cnt), 0))::BIGINT AS n,
+       list(CASE WHEN s.cnt IS NULL THEN o.c ELSE (o.n * o.c + s.sx) / (o.n + s.cnt) END ORDER BY o.j) AS vec
+FROM old o LEFT JOIN s ON s.slot = o.slot AND s.j = o.j GROUP BY o.slot"""
+
+NB_MERGED_STATE = f"""WITH {LABELLED}, {TRAINING}, {_model(_V5)},
+tj AS (SELECT label, j, features[j] AS x FROM train, range(1, 8) t(j)),
+b AS (SELECT label AS slot, j, count(*) AS n, avg(x) AS mu, var_pop(x) * count(*) AS s FROM tj GROUP BY label, j),
+a AS (SELECT slot, n, j, vec[j] AS mu, m2[j] AS s FROM m, range(1, 8) t(j) WHERE model = 'nb'),
+mg AS (SELECT coalesce(a.slot, b.slot) AS slot, coalesce(a.j, b.j) AS j,
+         CASE WHEN a.n IS NULL THEN b.n WHEN b.n IS NULL THEN a.n ELSE a.n + b.n END AS n,
+         CASE WHEN a.n IS NULL THEN b.mu WHEN b.n IS NULL THEN a.mu
+              ELSE a.mu + (b.mu - a.mu) * b.n / (a.n + b.n) END AS mu,
+         CASE WHEN a.n IS NULL THEN b.s WHEN b.n IS NULL THEN a.s
+              ELSE a.s + b.s + (b.mu - a.mu) * (b.mu - a.mu) * a.n * b.n / (a.n + b.n) END AS s
+       FROM a FULL OUTER JOIN b ON a.slot = b.slot AND a.j = b.j)
+SELECT slot, max(n)::BIGINT AS n, list(mu ORDER BY j) AS vec,
+       CASE WHEN bool_or(s IS NULL) THEN NULL ELSE list(s ORDER BY j) END AS m2 FROM mg GROUP BY slot"""
+
+_FEED_LINES = """lines AS (SELECT line_id, min(received_at) AS received_at, arg_min(value, received_at) AS value,
+  count(*) AS deliveries FROM {feed} GROUP BY line_id),
+st AS (SELECT *, CASE WHEN value IS NULL THEN 'null'
+                      WHEN trim(value, ' \t\n\r') = '' THEN 'blank'
+                      WHEN NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT' THEN 'malformed'
+                      WHEN len(json_keys(value)) = 0 THEN 'empty' ELSE 'ok' END AS status FROM lines)"""
+
+ENVELOPE_RECORD_KEYS = f"""WITH {_FEED_LINES.format(feed='train_feed')},
+k AS (SELECT line_id, json_keys(value) AS keys FROM st WHERE status = 'ok')
+SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, keys[i] AS record_key FROM k, range(1, len(keys) + 1) t(i)"""
+
+FEED_LINE_STATUS = f"""WITH {_FEED_LINES.format(feed='train_feed')}
+SELECT 'train' AS feed, line_id, deliveries::BIGINT AS deliveries, received_at AS first_received_at, status,
+       CASE WHEN status = 'ok' THEN len(json_keys(value)) ELSE 0 END::BIGINT AS records FROM st
+UNION ALL
+SELECT * FROM (WITH {_FEED_LINES.format(feed='score_feed')}
+SELECT 'score', line_id, deliveries::BIGINT, received_at, status,
+       CASE WHEN status = 'ok' THEN len(json_keys(value)) ELSE 0 END::BIGINT FROM st)"""
+
+MAPPED_CLUSTER_NAMES = f"""WITH {_ALL_VALID_PRED},
+a AS (SELECT v.label, p.mbk AS cluster FROM valid_rows v JOIN pred p ON p.k = v.row_id),
+c AS (SELECT cluster, label, count(*) AS n FROM a GROUP BY cluster, label),
+best AS (SELECT cluster, label FROM (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY n DESC, label) AS rn
+         FROM c) WHERE rn = 1),
+{OPEN}, op_x AS (SELECT o.id AS k, j, o.features[j] AS x FROM open_rows o, range(1, 8) t(j) WHERE o.valid),
+op_d AS (SELECT op_x.k, c.slot, sum((op_x.x - c.c) * (op_x.x - c.c)) AS d FROM op_x JOIN km_c c USING (j)
+         GROUP BY op_x.k, c.slot),
+op_p AS (SELECT k, slot FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY d, slot) AS rn FROM op_d)
+         WHERE rn = 1)
+SELECT o.id, op_p.slot AS cluster,
+       CASE WHEN op_p.slot IS NOT NULL THEN coalesce({_name('b.label')}, {_name('op_p.slot')}) END AS mbk_name
+FROM open_rows o LEFT JOIN op_p ON op_p.k = o.id LEFT JOIN best b ON b.cluster = op_p.slot"""
+
+WIDE_NB_HOLDOUT = """WITH d AS (SELECT max(len(embedding)) AS dims FROM embeddings),
+ok AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS features,
+              ('0x' || substr(md5('0:' || CAST(vec_id AS VARCHAR)), 1, 8))::BIGINT AS h
+       FROM embeddings, d
+       WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = d.dims
+         AND list_bool_and(list_transform(embedding, lambda v: v IS NOT NULL AND isfinite(v)))),
+train AS (SELECT * FROM ok WHERE h % 100 >= 20),
+held AS (SELECT * FROM ok WHERE h % 100 < 20),
+tj AS (SELECT label, j, features[j] AS x FROM train, d, range(1, d.dims + 1) t(j)),
+st AS (SELECT label AS slot, j, count(*) AS n, avg(x) AS mu, var_pop(x) AS v FROM tj GROUP BY label, j),
+tot AS (SELECT count(*) AS big_n FROM train),
+eps AS (SELECT greatest(1e-4 * max(v), 1e-12) AS eps FROM (SELECT j, var_pop(x) AS v FROM tj GROUP BY j)),
+c AS (SELECT slot, j, mu, v + eps.eps AS var, ln(n / tot.big_n) AS lp FROM st, eps, tot),
+xr AS (SELECT vec_id AS k, j, features[j] AS x FROM held, d, range(1, d.dims + 1) t(j)),
+s AS (SELECT xr.k, c.slot, max(c.lp) - 0.5 * sum(ln(2 * pi() * c.var) + (xr.x - c.mu) * (xr.x - c.mu) / c.var) AS s
+      FROM xr JOIN c USING (j) GROUP BY xr.k, c.slot),
+p AS (SELECT k, slot FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY s DESC, slot) AS rn FROM s)
+      WHERE rn = 1)
+SELECT h.vec_id, h.label, p.slot AS pred FROM held h JOIN p ON p.k = h.vec_id"""
