@@ -53,3 +53,33 @@ def test_upsert_keeps_latest_record_per_id(spark, sf001):
             best[r["id"]] = k
     got = {r["id"]: (r["received_at"], r["line_id"], r["pos"]) for r in table.collect()}
     assert got == best
+
+
+def test_redelivery_in_a_later_micro_batch_is_dropped(spark, sf001, tmp_path):
+    import datetime
+
+    from tideline import presets
+    from tideline.plans import common
+    from tideline.streaming import scoring as sc
+    from tideline.streaming import training as tr
+
+    # Made-up unlabelled lines: line 1 arrives again in the second file.
+    rec = ('{{"0":{{"feature0":{id},"feature1":"2003-01-06 08:30:00","feature2":"Monday","feature3":"PARK",'
+           '"feature4":"3 EXAMPLE ST","feature5":-122.45,"feature6":37.77}}}}')
+    t0 = datetime.datetime(2026, 3, 2, 6, 0, 0)
+    first = [(0, t0, rec.format(id=1)), (1, t0 + datetime.timedelta(seconds=4), rec.format(id=2))]
+    second = [(1, t0 + datetime.timedelta(seconds=30), rec.format(id=2)), (2, t0 + datetime.timedelta(seconds=31),
+                                                                           rec.format(id=3))]
+    feed = tmp_path / "feed"
+    spark.createDataFrame(first, presets.FEED_SCHEMA).coalesce(1).write.parquet(str(feed / "part_a.parquet"))
+    spark.createDataFrame(second, presets.FEED_SCHEMA).coalesce(1).write.parquet(str(feed / "part_b.parquet"))
+    stream = (spark.readStream.schema(presets.FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(feed)))
+    sink = sc.ScoringSink(ms.ModelStore(spark, base=common.model_table(spark, sf001)), str(tmp_path / "out"),
+                          common.vocab(spark, sf001))
+    assert tr.run_to_end(stream, sink, str(tmp_path / "checkpoint"))
+    rows = sc.predictions(spark, sink).collect()
+    assert sorted((r["line_id"], r["id"]) for r in rows) == [(0, "1"), (1, "2"), (2, "3")]
+    line1 = [r for r in rows if r["line_id"] == 1][0]
+    assert line1["batch_id"] == int((t0 + datetime.timedelta(seconds=4) - datetime.datetime(1970, 1, 1))
+                                    .total_seconds() // 3)
