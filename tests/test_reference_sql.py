@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tideline.plans import evaluation, feeds, learning, preprocessing, scoring
+from tideline.plans import evaluation, feeds, learning, preprocessing, scoring, streams
 from tideline.plans import reference_sql as ref
 
 CASES = [
@@ -52,6 +52,15 @@ CASES = [
     (feeds.envelope_explode, ref.ENVELOPE_RECORD_KEYS),
     (feeds.feed_line_audit, ref.FEED_LINE_STATUS),
     (evaluation.mapped_cluster_predictions, ref.MAPPED_CLUSTER_NAMES),
+    (feeds.labelled_records, ref.FEED_LABELLED_RECORDS),
+    (feeds.unlabelled_records, ref.FEED_UNLABELLED_RECORDS),
+    (feeds.feed_records_ingest, ref.FEED_RECORDS_BY_BATCH),
+    (feeds.label_and_id, ref.FEED_LABEL_AND_ID),
+    (feeds.record_quarantine, ref.FEED_QUARANTINE),
+    (feeds.nb_multi_batch, ref.FEED_NB_STATE),
+    (streams.stream_score, ref.FEED_SCORES),
+    (streams.prediction_sink, ref.FEED_SCORES_BY_BATCH),
+    (streams.prediction_upsert, ref.LATEST_SCORE_PER_ID),
 ]
 
 

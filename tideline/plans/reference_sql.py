@@ -381,3 +381,86 @@ s AS (SELECT xr.k, c.slot, max(c.lp) - 0.5 * sum(ln(2 * pi() * c.var) + (xr.x -
 p AS (SELECT k, slot FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY s DESC, slot) AS rn FROM s)
       WHERE rn = 1)
 SELECT h.vec_id, h.label, p.slot AS pred FROM held h JOIN p ON p.k = h.vec_id"""
+
+
+def _num(field: str) -> str:
+    """A double field: JSON numbers (NaN included) only; quoted numbers and text give null."""
+    return (f"CASE WHEN json_type(r->'{field}') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT') "
+            f"THEN CAST(r->>'{field}' AS DOUBLE) END")
+
+
+def _records(feed: str) -> str:
+    """CTEs lines, st and rec: one row per record of the feed's ok lines, in document order."""
+    return f"""{_FEED_LINES.format(feed=feed)},
+rec AS (SELECT s.line_id, s.received_at, s.value AS line_value, j.value AS r,
+               CAST(row_number() OVER (PARTITION BY s.line_id ORDER BY j.id) - 1 AS INTEGER) AS pos
+        FROM st s, json_each(s.value) j WHERE s.status = 'ok')"""
+
+
+_LABELLED_RECORDS = f"""{_records('train_feed')},
+lrec AS (SELECT line_id, pos, received_at, line_value, r->>'feature0' AS occurred_at, r->>'feature1' AS category,
+  r->>'feature2' AS description, r->>'feature3' AS weekday, r->>'feature4' AS district,
+  r->>'feature5' AS resolution, r->>'feature6' AS address, {_num('feature7')} AS x, {_num('feature8')} AS y FROM rec)"""
+
+_UNLABELLED_RECORDS = f"""{_records('score_feed')},
+urec AS (SELECT line_id, pos, received_at, r->>'feature0' AS id, r->>'feature1' AS occurred_at,
+  r->>'feature2' AS weekday, r->>'feature3' AS district, r->>'feature4' AS address,
+  {_num('feature5')} AS x, {_num('feature6')} AS y FROM rec)"""
+
+FEED_LABELLED_RECORDS = f"""WITH {_LABELLED_RECORDS}
+SELECT line_id, pos, occurred_at, category, description, weekday, district, resolution, address, x, y FROM lrec"""
+
+FEED_UNLABELLED_RECORDS = f"""WITH {_UNLABELLED_RECORDS}
+SELECT line_id, pos, id, occurred_at, weekday, district, address, x, y FROM urec"""
+
+FEED_RECORDS_BY_BATCH = f"""WITH {_LABELLED_RECORDS}
+SELECT CAST(epoch_us(received_at) // 3000000 AS BIGINT) AS batch_id, line_id, received_at, pos, occurred_at,
+       category, description, weekday, district, resolution, address, x, y FROM lrec"""
+
+_FEED_FEATURES = f"""ff AS (
+SELECT f.*, md5(l.line_value) || ':' || CAST(f.pos AS VARCHAR) AS key, l.received_at
+FROM ({_features('lrec', 'line_id, i.pos', True)}) f JOIN lrec l ON l.line_id = f.line_id AND l.pos = f.pos),
+ffs AS (SELECT *, {_hash('key')} AS h, ({_hash('key')} % 100) < 20 AS held_out FROM ff)"""
+
+FEED_LABEL_AND_ID = f"""WITH {_LABELLED_RECORDS}, {_FEED_FEATURES}
+SELECT line_id, pos, label, features, valid, key FROM ffs"""
+
+FEED_QUARANTINE = f"""WITH {_LABELLED_RECORDS}, p AS {_parsed('lrec')}
+SELECT line_id, pos, CASE
+  WHEN category IS NULL OR category NOT IN (SELECT value FROM vocab_entries WHERE vocab = 'category') THEN 'label'
+  WHEN ts IS NULL THEN 'timestamp'
+  WHEN weekday IS NULL OR weekday NOT IN (SELECT value FROM vocab_entries WHERE vocab = 'weekday') THEN 'weekday'
+  WHEN district IS NULL OR district NOT IN (SELECT value FROM vocab_entries WHERE vocab = 'district') THEN 'district'
+  WHEN NOT coalesce(isfinite(x), false) THEN 'x'
+  WHEN NOT coalesce(isfinite(y), false) THEN 'y' END AS reason
+FROM p WHERE reason IS NOT NULL"""
+
+FEED_NB_STATE = f"""WITH {_LABELLED_RECORDS}, {_FEED_FEATURES},
+train AS (SELECT * FROM ffs WHERE valid AND NOT held_out),
+tj AS (SELECT label, j, features[j] AS x FROM train, range(1, 8) t(j)),
+c AS (SELECT label AS slot, j, count(*) AS n, avg(x) AS mu, var_pop(x) * count(*) AS s FROM tj GROUP BY label, j),
+eps AS (SELECT greatest(1e-4 * max(v), 1e-12) AS eps FROM (SELECT j, var_pop(x) AS v FROM tj GROUP BY j))
+SELECT slot, max(n)::BIGINT AS n, list(mu ORDER BY j) AS vec, list(s ORDER BY j) AS m2, max(eps.eps) AS eps
+FROM c, eps GROUP BY slot"""
+
+_STREAM_PRED = f"""{_UNLABELLED_RECORDS},
+urows AS ({_features('urec', 'line_id, i.pos, i.id, i.received_at', False)}),
+keyed AS (SELECT *, line_id * 1000000 + pos AS rk FROM urows),
+{_model(NEWEST)}, {_predictions('keyed', 'rk')}"""
+
+FEED_SCORES = f"""WITH {_STREAM_PRED}
+SELECT k.line_id, k.pos, k.id, {_name('p.nb')} AS nb, {_name('p.sgd')} AS sgd, {_name('p.pac')} AS pac,
+       {_name('p.mbk')} AS mbk FROM keyed k JOIN pred p ON p.k = k.rk"""
+
+FEED_SCORES_BY_BATCH = f"""WITH {_STREAM_PRED}
+SELECT CAST(epoch_us(k.received_at) // 3000000 AS BIGINT) AS batch_id, k.line_id, k.pos, k.id,
+       {_name('p.nb')} AS nb, {_name('p.sgd')} AS sgd, {_name('p.pac')} AS pac, {_name('p.mbk')} AS mbk
+FROM keyed k JOIN pred p ON p.k = k.rk"""
+
+LATEST_SCORE_PER_ID = f"""WITH {_STREAM_PRED},
+named AS (SELECT k.id, k.line_id, k.received_at, k.pos, {_name('p.nb')} AS nb, {_name('p.sgd')} AS sgd,
+            {_name('p.pac')} AS pac, {_name('p.mbk')} AS mbk FROM keyed k JOIN pred p ON p.k = k.rk
+          WHERE k.id IS NOT NULL)
+SELECT id, line_id, received_at, pos, nb, sgd, pac, mbk FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, line_id DESC, pos DESC) AS rn FROM named)
+WHERE rn = 1"""
