@@ -61,6 +61,8 @@ CASES = [
     (streams.stream_score, ref.FEED_SCORES),
     (streams.prediction_sink, ref.FEED_SCORES_BY_BATCH),
     (streams.prediction_upsert, ref.LATEST_SCORE_PER_ID),
+    (streams.stream_lines, ref.DELIVERED_LINES),
+    (streams.score_as_of_version, ref.SCORES_AS_OF_ARRIVAL),
 ]
 
 

@@ -464,3 +464,46 @@ named AS (SELECT k.id, k.line_id, k.received_at, k.pos, {_name('p.nb')} AS nb, {
 SELECT id, line_id, received_at, pos, nb, sgd, pac, mbk FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, line_id DESC, pos DESC) AS rn FROM named)
 WHERE rn = 1"""
+
+DELIVERED_LINES = "SELECT line_id, received_at, value FROM train_feed"
+
+
+def _models_by_version() -> str:
+    """CTEs like _model, for every committed version at once (column version)."""
+    return """mv AS (SELECT DISTINCT version, model, slot, n, vec, m2, bias FROM model_store
+       WHERE version IN (SELECT version FROM model_store WHERE committed_at IS NOT NULL)),
+vnb_j AS (SELECT version, slot, n, j, vec[j] AS mu, m2[j] AS s FROM mv, range(1, 8) t(j) WHERE model = 'nb'),
+vnb_tot AS (SELECT version, sum(n) AS big_n FROM mv WHERE model = 'nb' GROUP BY version),
+vnb_grand AS (SELECT version, j, sum(n * mu) / sum(n) AS gm FROM vnb_j GROUP BY version, j),
+vnb_eps AS (SELECT version, greatest(1e-4 * max(v), 1e-12) AS eps FROM (
+    SELECT x.version, x.j, (sum(x.s) + sum(x.n * (x.mu - g.gm) * (x.mu - g.gm))) / max(t.big_n) AS v
+    FROM vnb_j x JOIN vnb_grand g USING (version, j) JOIN vnb_tot t USING (version) GROUP BY x.version, x.j)
+    GROUP BY version),
+vnb_c AS (SELECT x.version, x.slot, x.j, x.mu, x.s / x.n + e.eps AS var, ln(x.n / t.big_n) AS lp
+          FROM vnb_j x JOIN vnb_eps e USING (version) JOIN vnb_tot t USING (version)),
+vlin_c AS (SELECT version, model, slot, j, vec[j] AS w, bias FROM mv, range(1, 8) t(j) WHERE model IN ('sgd', 'pac')),
+vkm_c AS (SELECT version, slot, j, vec[j] AS c FROM mv, range(1, 8) t(j) WHERE model = 'mbk'),
+commits AS (SELECT version, min(committed_at) AS at FROM model_store WHERE committed_at IS NOT NULL GROUP BY version)"""
+
+
+SCORES_AS_OF_ARRIVAL = f"""WITH {_UNLABELLED_RECORDS}, {_models_by_version()},
+urows AS ({_features('urec', 'line_id, i.pos, i.id, i.received_at', False)}),
+keyed AS (SELECT u.*, u.line_id * 1000000 + u.pos AS rk,
+                 (SELECT max(c.version) FROM commits c WHERE c.at <= u.received_at) AS version FROM urows u),
+xr AS (SELECT r.rk AS k, r.version, j, r.features[j] AS x FROM keyed r, range(1, 8) t(j) WHERE r.valid),
+nb_s AS (SELECT xr.k, c.slot, max(c.lp) - 0.5 * sum(ln(2 * pi() * c.var) + (xr.x - c.mu) * (xr.x - c.mu) / c.var) AS s
+         FROM xr JOIN vnb_c c USING (version, j) GROUP BY xr.k, c.slot),
+nb_p AS (SELECT k, slot AS nb FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY s DESC, slot) AS rn
+         FROM nb_s) WHERE rn = 1),
+lin_s AS (SELECT xr.k, c.model, c.slot, sum(xr.x * c.w) + max(c.bias) AS s
+          FROM xr JOIN vlin_c c USING (version, j) GROUP BY xr.k, c.model, c.slot),
+lin_p AS (SELECT k, max(CASE WHEN model = 'sgd' THEN slot END) AS sgd, max(CASE WHEN model = 'pac' THEN slot END) AS pac
+          FROM (SELECT *, row_number() OVER (PARTITION BY k, model ORDER BY s DESC, slot) AS rn FROM lin_s)
+          WHERE rn = 1 GROUP BY k),
+km_s AS (SELECT xr.k, c.slot, sum((xr.x - c.c) * (xr.x - c.c)) AS d FROM xr JOIN vkm_c c USING (version, j)
+         GROUP BY xr.k, c.slot),
+km_p AS (SELECT k, slot AS mbk FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY d, slot) AS rn
+         FROM km_s) WHERE rn = 1)
+SELECT r.line_id, r.pos, r.id, r.version, {_name('nb_p.nb')} AS nb, {_name('lin_p.sgd')} AS sgd,
+       {_name('lin_p.pac')} AS pac, {_name('km_p.mbk')} AS mbk
+FROM keyed r LEFT JOIN nb_p ON nb_p.k = r.rk LEFT JOIN lin_p ON lin_p.k = r.rk LEFT JOIN km_p ON km_p.k = r.rk"""
