@@ -63,6 +63,7 @@ CASES = [
     (streams.prediction_upsert, ref.LATEST_SCORE_PER_ID),
     (streams.stream_lines, ref.DELIVERED_LINES),
     (streams.score_as_of_version, ref.SCORES_AS_OF_ARRIVAL),
+    (feeds.batch_class_report, ref.FEED_BATCH_REPORT),
 ]
 
 

@@ -507,3 +507,47 @@ km_p AS (SELECT k, slot AS mbk FROM (SELECT *, row_number() OVER (PARTITION BY k
 SELECT r.line_id, r.pos, r.id, r.version, {_name('nb_p.nb')} AS nb, {_name('lin_p.sgd')} AS sgd,
        {_name('lin_p.pac')} AS pac, {_name('km_p.mbk')} AS mbk
 FROM keyed r LEFT JOIN nb_p ON nb_p.k = r.rk LEFT JOIN lin_p ON lin_p.k = r.rk LEFT JOIN km_p ON km_p.k = r.rk"""
+
+
+def _report_by(conf_sql: str) -> str:
+    """Class report per (batch_id, model) of a `conf` CTE with batch_id, model, label, pred, rows."""
+    return f"""{conf_sql},
+dom AS (SELECT DISTINCT x.batch_id, x.model, c.code AS c FROM conf x, vocab_entries c WHERE c.vocab = 'category'),
+totals AS (SELECT batch_id, model, sum(rows) AS total FROM conf GROUP BY batch_id, model),
+per AS (SELECT d.batch_id, d.model, d.c,
+   coalesce(sum(x.rows) FILTER (WHERE x.label = d.c AND x.pred = d.c), 0) AS tp,
+   coalesce(sum(x.rows) FILTER (WHERE x.label = d.c), 0) AS support,
+   coalesce(sum(x.rows) FILTER (WHERE x.pred = d.c), 0) AS predicted
+   FROM dom d LEFT JOIN conf x ON x.batch_id = d.batch_id AND x.model = d.model GROUP BY d.batch_id, d.model, d.c),
+met AS (SELECT batch_id, model, c, tp, support,
+   CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+   CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall,
+   CASE WHEN predicted + support > 0 THEN 2 * tp / (predicted + support) ELSE 0 END AS f1 FROM per)
+SELECT batch_id, CAST(c AS VARCHAR) AS label, precision, recall, f1, support::BIGINT AS support FROM met
+UNION ALL SELECT m.batch_id, 'micro', sum(tp) / max(t.total), sum(tp) / max(t.total), sum(tp) / max(t.total),
+  max(t.total)::BIGINT FROM met m JOIN totals t USING (batch_id, model) GROUP BY m.batch_id
+UNION ALL SELECT m.batch_id, 'macro', avg(precision), avg(recall), avg(f1), max(t.total)::BIGINT
+  FROM met m JOIN totals t USING (batch_id, model) GROUP BY m.batch_id
+UNION ALL SELECT m.batch_id, 'weighted', sum(precision * support) / max(t.total), sum(recall * support) / max(t.total),
+  sum(f1 * support) / max(t.total), max(t.total)::BIGINT FROM met m JOIN totals t USING (batch_id, model)
+  GROUP BY m.batch_id"""
+
+
+FEED_BATCH_REPORT = _report_by(f"""WITH {_LABELLED_RECORDS}, {_FEED_FEATURES},
+fb AS (SELECT *, CAST(epoch_us(received_at) // 3000000 AS BIGINT) AS batch FROM ffs),
+train AS (SELECT * FROM fb WHERE valid AND NOT held_out),
+held AS (SELECT * FROM fb WHERE valid AND held_out),
+bl AS (SELECT DISTINCT batch AS b FROM held),
+tj AS (SELECT bl.b, t.label, j, t.features[j] AS x FROM bl JOIN train t ON t.batch <= bl.b, range(1, 8) r(j)),
+bst AS (SELECT b, label AS slot, j, count(*) AS n, avg(x) AS mu, var_pop(x) AS v FROM tj GROUP BY b, label, j),
+tot AS (SELECT b, count(*) / 7 AS big_n FROM tj GROUP BY b),
+eps AS (SELECT b, greatest(1e-4 * max(v), 1e-12) AS eps FROM (SELECT b, j, var_pop(x) AS v FROM tj GROUP BY b, j)
+        GROUP BY b),
+c AS (SELECT bst.b, slot, j, mu, v + eps.eps AS var, ln(n / tot.big_n) AS lp FROM bst JOIN eps USING (b) JOIN tot USING (b)),
+xr AS (SELECT batch AS b, key AS k, j, features[j] AS x FROM held, range(1, 8) r(j)),
+s AS (SELECT xr.b, xr.k, c.slot, max(c.lp) - 0.5 * sum(ln(2 * pi() * c.var) + (xr.x - c.mu) * (xr.x - c.mu) / c.var) AS s
+      FROM xr JOIN c USING (b, j) GROUP BY xr.b, xr.k, c.slot),
+p AS (SELECT b, k, slot FROM (SELECT *, row_number() OVER (PARTITION BY b, k ORDER BY s DESC, slot) AS rn FROM s)
+      WHERE rn = 1),
+conf AS (SELECT h.batch AS batch_id, 'nb' AS model, h.label, p.slot AS pred, count(*) AS rows
+         FROM held h JOIN p ON p.b = h.batch AND p.k = h.key GROUP BY h.batch, h.label, p.slot)""")
