@@ -175,3 +175,15 @@ def test_seed_matches_brute_force(spark):
     centres, keys = kmeans.seed(df, 8, "row_id")
     want_keys, want_vecs = brute_force_seed(pts, 8)
     assert keys == want_keys and centres.vecs == want_vecs
+
+
+def test_merge_all_equals_one_fit(spark):
+    rows = [(b, lab, [float(x), float(x * x % 7)]) for b, (lab, x) in
+            enumerate([(0, 1), (1, 5), (0, 3), (1, 9), (0, 4), (2, 2), (1, 1)])]
+    df = spark.createDataFrame(rows, "b INT, label INT, features ARRAY<DOUBLE>")
+    one = {r["slot"]: r for r in nbm.summarise(df, 2).collect()}
+    many = {r["slot"]: r for r in nbm.merge_all(nbm.summarise(df, 2, by=["b"]), 2).collect()}
+    assert set(one) == set(many)
+    for s in one:
+        assert one[s]["n"] == many[s]["n"]
+        assert np.allclose(one[s]["vec"], many[s]["vec"]) and np.allclose(one[s]["m2"], many[s]["m2"])

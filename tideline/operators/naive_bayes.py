@@ -61,6 +61,27 @@ def merge(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(na.isNull(), F.col("sb")).when(nb.isNull(), F.col("sa")).otherwise(m2).alias("m2"))
 
 
+def merge_all(states: DataFrame, d: int) -> DataFrame:
+    """Merge any number of class states (slot, n, vec, m2) in Spark.
+
+    The pairwise merge is associative, so the merge of many states is
+    n = sum n_b, mean = sum(n_b mean_b) / n and
+    m2 = sum(m2_b + n_b (mean_b - mean)^2): two small aggregations by slot,
+    however many states there are.
+    """
+    j = range(d)
+    first = states.groupBy("slot").agg(
+        F.sum("n").alias("tn"), *[F.sum(F.col("n") * F.col("vec")[i]).alias(f"sx{i}") for i in j])
+    means = first.select("slot", "tn", *[(F.col(f"sx{i}") / F.col("tn")).alias(f"mu{i}") for i in j])
+    second = states.join(means, "slot").groupBy("slot").agg(
+        F.first("tn").alias("n"), *[F.first(f"mu{i}").alias(f"mu{i}") for i in j],
+        *[F.sum(F.col("m2")[i] + F.col("n") * (F.col("vec")[i] - F.col(f"mu{i}"))
+                * (F.col("vec")[i] - F.col(f"mu{i}"))).alias(f"s{i}") for i in j])
+    return second.select("slot", F.col("n").cast("bigint").alias("n"),
+                         F.array(*[F.col(f"mu{i}") for i in j]).alias("vec"),
+                         F.array(*[F.col(f"s{i}") for i in j]).alias("m2"))
+
+
 def update(old: DataFrame | None, rows: DataFrame, d: int, **cols) -> DataFrame:
     """State after learning `rows` on top of `old` (None for an empty model)."""
     batch = summarise(rows, d, **cols)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import presets
-from tideline.functions.encoding import decode, encode
+from tideline.functions.encoding import encode
 from tideline.functions.timestamps import parse_occurred
 from tideline.functions.vectors import finite
 from tideline.operators import metrics
@@ -20,7 +20,7 @@ from tideline.operators.features import incident_features, with_features, with_s
 from tideline.operators.ranking import with_rank
 from tideline.plans import batches as bt
 from tideline.plans import common
-from tideline.plans.incremental import ALL_MODELS, merge_nb, TrainingState
+from tideline.plans.incremental import ALL_MODELS, TrainingState
 from tideline.operators import naive_bayes as nbm
 from tideline.operators.naive_bayes import NaiveBayesModel
 from tideline.session import run_dir
@@ -115,12 +115,16 @@ def feed_records_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return staged.select("batch_id", "line_id", "received_at", "pos", *LABELLED_COLUMNS)
 
 
-def staged_feed(spark: SparkSession, folder: str, voc: dict, job: str) -> DataFrame:
-    """Training rows of train_feed written once, partitioned by arrival batch."""
+def staged_rows(spark: SparkSession, folder: str, voc: dict) -> DataFrame:
+    """Training rows of train_feed with their arrival batch."""
     rows = feed_training_rows(feed_lines(spark, folder), voc, keep=["received_at"])
-    rows = rows.withColumn("batch_id", fd.batch_of("received_at")).select(
+    return rows.withColumn("batch_id", fd.batch_of("received_at")).select(
         "batch_id", "line_id", "pos", "key", "label", "features", "valid", "h", "held_out")
-    return bt.stage_batches(rows, f"{run_dir(spark, job)}/rows")
+
+
+def staged_feed(spark: SparkSession, folder: str, voc: dict, job: str) -> DataFrame:
+    """Training rows of train_feed written once, partitioned by arrival batch."""
+    return bt.stage_batches(staged_rows(spark, folder, voc), f"{run_dir(spark, job)}/rows")
 
 
 def nb_multi_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,17 +132,8 @@ def nb_multi_batch(spark: SparkSession, folder: str) -> DataFrame:
     voc = common.vocab(spark, folder)
     rows = feed_training_rows(feed_lines(spark, folder), voc, keep=["received_at"]) \
         .where(F.col("valid") & ~F.col("held_out")).withColumn("batch_id", fd.batch_of("received_at"))
-    per = nbm.summarise(rows, common.DIMS, by=["batch_id"]).collect()
-    by_batch: dict[int, list] = {}
-    for r in per:
-        by_batch.setdefault(r["batch_id"], []).append(r)
-    state = None
-    for b in sorted(by_batch):
-        part = sorted(by_batch[b], key=lambda r: r["slot"])
-        model = NaiveBayesModel([r["slot"] for r in part], [r["n"] for r in part],
-                                [list(r["vec"]) for r in part], [list(r["m2"]) for r in part])
-        state = merge_nb(state, model)
-    state = state or NaiveBayesModel([], [], [], [])
+    per_batch = nbm.summarise(rows, common.DIMS, by=["batch_id"])
+    state = NaiveBayesModel.from_state(nbm.merge_all(per_batch, common.DIMS))
     eps = state.eps()
     return spark.createDataFrame(
         [(s, n, mu, m2, eps) for s, n, mu, m2 in zip(state.slots, state.counts, state.means, state.m2)],
@@ -169,20 +164,28 @@ def kmeans_multi_batch(spark: SparkSession, folder: str) -> DataFrame:
 def batch_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch class report of naive Bayes while it trains on train_feed."""
     voc = common.vocab(spark, folder)
-    staged = staged_feed(spark, folder, voc, "batch-report")
-    pairs = []
+    root = run_dir(spark, "batch-report")
+    staged = bt.stage_batches(staged_rows(spark, folder, voc), f"{root}/rows")
+    counts = f"{root}/confusion"
 
     def report(log: bt.BatchLog, state: TrainingState) -> None:
         if not log.holdout_rows:
             return
         hold = staged.where((F.col("batch_id") == log.batch_id) & F.col("valid") & F.col("held_out"))
         scored = state.models().score(hold.select("label", "features"), ["nb"], valid=None)
-        conf = scored.groupBy(F.col("label").cast("int").alias("label"), F.col("nb").alias("pred")).count().collect()
-        pairs.extend((log.batch_id, "nb", r["label"], r["pred"], r["count"]) for r in conf)
+        (scored.groupBy(F.col("label").cast("int").alias("label"), F.col("nb").alias("pred"))
+         .agg(F.count(F.lit(1)).alias("rows")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{counts}/batch_id={log.batch_id}"))
 
     bt.run_batches(staged, bt.batch_ids(staged), bt.empty_state(), "key", ("nb",), on_batch=report,
                    evaluate=False)
-    conf = spark.createDataFrame(pairs, "batch_id BIGINT, model STRING, label INT, pred INT, rows BIGINT")
+    try:
+        conf = spark.read.parquet(counts).select(F.col("batch_id").cast("bigint"), F.lit("nb").alias("model"),
+                                                 "label", "pred", "rows")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
+            raise
+        conf = spark.createDataFrame([], "batch_id BIGINT, model STRING, label INT, pred INT, rows BIGINT")
     rep = metrics.class_report(spark, conf, common.CLASSES, ["nb"], by=["batch_id"])
     return rep.select("batch_id", "label", "precision", "recall", "f1", "support")
 
