@@ -1,7 +1,13 @@
-"""Physical plans: featurization stays in the JVM without a shuffle; scoring adds one Arrow pass, no shuffle."""
+"""Physical plans: featurization stays in the JVM and scoring adds one Arrow pass, neither shuffles by key.
+
+The only exchange allowed is the round-robin spread of a scan that has fewer
+partitions than the session's default parallelism.
+"""
 
 from __future__ import annotations
 
+import re
+
 from tideline.plans import common
 from tideline.plans.scoring import coded_predictions
 
@@ -10,16 +16,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_featurization_has_no_shuffle_and_no_python(spark, sf001):
+def _keyed_shuffles(plan: str) -> list[str]:
+    return re.findall(r"(hashpartitioning|rangepartitioning|SinglePartition)", plan)
+
+
+def test_featurization_has_no_keyed_shuffle_and_no_python(spark, sf001):
     plan = _plan(common.labelled(spark, sf001))
-    assert "Exchange" not in plan
+    assert not _keyed_shuffles(plan)
+    assert plan.count("Exchange") <= 1 and ("Exchange" not in plan or "RoundRobinPartitioning" in plan)
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
 
 
-def test_scoring_is_one_pass_without_shuffle(spark, sf001):
+def test_scoring_is_one_pass_without_keyed_shuffle(spark, sf001):
     models = common.newest_models(spark, sf001)
     plan = _plan(coded_predictions(models, common.open_features(spark, sf001)))
-    assert "Exchange" not in plan
+    assert not _keyed_shuffles(plan)
     assert plan.count("MapInArrow") == 1
 
 

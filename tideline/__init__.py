@@ -1,0 +1 @@
+"""Incremental classification and clustering of tabular records on Apache Spark."""

@@ -16,8 +16,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `name` stored in `folder`."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table `name` stored in `folder`, spread over the cluster when its scan is narrow."""
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster's default parallelism.
+
+    A table stored as a few large row groups is otherwise featurized and scored
+    by a few tasks; a large input has many splits and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def load_vocabularies(vocab: DataFrame) -> dict[str, list[str]]:
