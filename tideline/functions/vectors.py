@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def element(features, j: int) -> Column:
+    """Element j (zero-based) of an array column."""
     features = F.col(features) if isinstance(features, str) else features
     return features[j]
 
@@ -24,5 +25,6 @@ def all_finite(features) -> Column:
 
 
 def finite(c) -> Column:
+    """True when the value is non-null, not NaN and not infinite."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))

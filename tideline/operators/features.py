@@ -53,6 +53,7 @@ def with_split(df: DataFrame, key: str, seed: str = presets.Hyper.seed,
 
 
 def with_shard(df: DataFrame, shards: int) -> DataFrame:
+    """Add the parameter-mixing shard of each row, derived from its hash `h`."""
     return df.withColumn("shard", shard_of("h", shards))
 
 

@@ -20,11 +20,13 @@ CLASSES = len(presets.CATEGORY_NAMES)
 
 
 def vocab(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Vocabularies of the folder's vocab_entries table (and the session settings jobs rely on)."""
     tune(spark)
     return vocabularies(spark, folder)
 
 
 def incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled incident table."""
     return read_table(spark, folder, "incidents")
 
 
@@ -35,11 +37,13 @@ def labelled(spark: SparkSession, folder: str, voc: dict | None = None, keep: li
 
 
 def training_rows(spark: SparkSession, folder: str, voc: dict | None = None) -> DataFrame:
+    """Valid incidents that the split keeps for training."""
     df = labelled(spark, folder, voc)
     return df.where(F.col("valid") & ~F.col("held_out"))
 
 
 def holdout_rows(spark: SparkSession, folder: str, voc: dict | None = None) -> DataFrame:
+    """Valid incidents that the split holds out."""
     df = labelled(spark, folder, voc)
     return df.where(F.col("valid") & F.col("held_out"))
 
@@ -51,13 +55,16 @@ def open_features(spark: SparkSession, folder: str, voc: dict | None = None) ->
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model versions, in the standard layout."""
     tune(spark)
     return ms.conform(read_table(spark, folder, "model_store"))
 
 
 def newest_models(spark: SparkSession, folder: str) -> ms.Models:
+    """The four models of the newest committed version, collected for scoring."""
     return ms.load_newest(model_table(spark, folder))
 
 
 def class_names(voc: dict) -> list[str]:
+    """Category names in code order."""
     return voc["category"]

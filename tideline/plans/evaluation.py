@@ -31,6 +31,7 @@ def holdout_predictions(spark: SparkSession, folder: str, keep: list[str] = (),
 
 
 def confusion_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows per (model, label, pred) under the newest committed version."""
     return metrics.confusion(metrics.stack_predictions(holdout_predictions(spark, folder), MODELS))
 
 

@@ -32,6 +32,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sink(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> tr.TrainingSink:
+    """A training sink over incident feed records, with its model store below `root`."""
     voc = common.vocab(spark, folder)
     store = ms.ModelStore(spark, f"{root}/models")
     return tr.TrainingSink(store, root, lambda lines: feed_training_rows(lines, voc, keep=["received_at"]),
@@ -62,6 +63,7 @@ def stream_train_resume(spark: SparkSession, folder: str, stop_after: int = 2) -
 
 
 def scoring_sink(spark: SparkSession, folder: str, root: str) -> sc.ScoringSink:
+    """A scoring sink reading models from the folder's model_store table."""
     return sc.ScoringSink(ms.ModelStore(spark, base=common.model_table(spark, folder)), root,
                           common.vocab(spark, folder))
 

@@ -103,4 +103,5 @@ def epoch_micros(ts) -> Column:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A stored feed table: line_id, received_at, value."""
     return spark.read.parquet(path).select("line_id", "received_at", "value")

@@ -162,6 +162,7 @@ class ModelStore:
 
 
 def default_meta(vocab: dict | None = None) -> dict:
+    """Feature order, vocabularies and hyperparameters stored with a version."""
     return {"features": presets.FEATURE_NAMES,
             "vocabularies": vocab or presets.DEFAULT_VOCABULARIES,
             "hyperparameters": presets.Hyper.as_dict()}
@@ -199,10 +200,12 @@ class Models:
 
 
 def load_models(table: DataFrame, version: int) -> Models:
+    """The four models of one stored version."""
     return Models.from_frame(version_rows(table, version), version)
 
 
 def load_newest(table: DataFrame) -> Models:
+    """The four models of the newest committed version; fails when none is committed."""
     v = newest_committed(table)
     if v is None:
         raise NoCommittedVersion("no committed model version to score with")

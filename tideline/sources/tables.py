@@ -12,6 +12,7 @@ VOCAB_COLLECT_LIMIT = 100_000
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table `name` in `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
