@@ -83,3 +83,14 @@ def test_redelivery_in_a_later_micro_batch_is_dropped(spark, sf001, tmp_path):
     line1 = [r for r in rows if r["line_id"] == 1][0]
     assert line1["batch_id"] == int((t0 + datetime.timedelta(seconds=4) - datetime.datetime(1970, 1, 1))
                                     .total_seconds() // 3)
+
+
+def test_pinned_version_must_be_committed(spark, sf001):
+    import pytest
+
+    from tideline.plans import scoring
+
+    for version in (6, 99):
+        with pytest.raises(ms.NoCommittedVersion):
+            scoring.score_version(spark, sf001, version)
+    assert scoring.score_version(spark, sf001, 3).count() > 0
