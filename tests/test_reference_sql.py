@@ -64,6 +64,7 @@ CASES = [
     (streams.stream_lines, ref.DELIVERED_LINES),
     (streams.score_as_of_version, ref.SCORES_AS_OF_ARRIVAL),
     (feeds.batch_class_report, ref.FEED_BATCH_REPORT),
+    (learning.kmeans_seed, ref.SEEDED_CENTRES),
 ]
 
 

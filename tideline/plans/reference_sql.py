@@ -551,3 +551,21 @@ p AS (SELECT b, k, slot FROM (SELECT *, row_number() OVER (PARTITION BY b, k ORD
       WHERE rn = 1),
 conf AS (SELECT h.batch AS batch_id, 'nb' AS model, h.label, p.slot AS pred, count(*) AS rows
          FROM held h JOIN p ON p.b = h.batch AND p.k = h.key GROUP BY h.batch, h.label, p.slot)""")
+
+SEEDED_CENTRES = f"""WITH RECURSIVE {LABELLED}, {TRAINING},
+pts AS (SELECT row_id, features FROM train),
+seeds(r, keys, centres) AS (
+  SELECT 1, [f.row_id], [f.features] FROM (SELECT row_id, features FROM train ORDER BY h, row_id LIMIT 1) f
+  UNION ALL
+  SELECT s.r + 1, list_append(s.keys, nxt.row_id), list_append(s.centres, nxt.features)
+  FROM seeds s, LATERAL (
+    SELECT row_id, features FROM (
+      SELECT p.row_id, p.features,
+             list_min(list_transform(s.centres, lambda c: list_sum(list_transform(range(1, 8),
+                 lambda j: (p.features[j] - c[j]) * (p.features[j] - c[j]))))) AS d2,
+             {_hash('p.row_id', "0:' || CAST(s.r + 1 AS VARCHAR) || '")} AS hr
+      FROM pts p) q
+    WHERE d2 > 0 ORDER BY -ln((hr + 0.5) / 4294967296.0) / d2, row_id LIMIT 1) nxt
+  WHERE s.r < 39)
+SELECT CAST(i - 1 AS INTEGER) AS slot, keys[i] AS row_id, centres[i] AS vec
+FROM (SELECT * FROM seeds ORDER BY r DESC LIMIT 1), range(1, len(keys) + 1) t(i)"""
