@@ -80,3 +80,9 @@ def test_matches_reference(spark, data_root, scale, job, sql):
         pytest.skip(f"no {scale} tables")
     con = CONNECTIONS.setdefault(folder, duck(folder))
     assert assert_same(job(spark, folder), con, sql, tol=1e-7) > 0
+
+
+def test_sequential_linear_matches_recursive_reference(spark, sf0001):
+    """The one-shard SGD and PA-I pass equals a row-by-row recursive query (small tables only)."""
+    assert assert_same(learning.linear_sequential(spark, sf0001), duck(sf0001), ref.SEQUENTIAL_LINEAR,
+                       tol=1e-9) == 78

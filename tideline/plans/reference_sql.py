@@ -569,3 +569,46 @@ seeds(r, keys, centres) AS (
   WHERE s.r < 39)
 SELECT CAST(i - 1 AS INTEGER) AS slot, keys[i] AS row_id, centres[i] AS vec
 FROM (SELECT * FROM seeds ORDER BY r DESC LIMIT 1), range(1, len(keys) + 1) t(i)"""
+
+
+# One online pass of SGD and PA-I over all training rows in (h, row_id) order, one row per
+# recursion step (slow: use it on small tables).
+def _sequential_linear(classes: int = 39, dims: int = 7) -> str:
+    zeros_w = "[" + ",".join(["[" + ",".join(["0.0"] * dims) + "]"] * classes) + "]"
+    zeros_b = "[" + ",".join(["0.0"] * classes) + "]"
+    K, D = classes, dims
+    return f"""WITH RECURSIVE {LABELLED}, {TRAINING},
+    ordered AS (SELECT CAST(row_number() OVER (ORDER BY h, row_id) AS BIGINT) AS i, label, features FROM train),
+    steps(i, sw, sb, pw, pb) AS (
+      SELECT CAST(0 AS BIGINT), {zeros_w}::DOUBLE[][], {zeros_b}::DOUBLE[], {zeros_w}::DOUBLE[][], {zeros_b}::DOUBLE[]
+      UNION ALL
+      SELECT s.i + 1,
+        list_transform(range(0, {K}), lambda c: list_transform(range(1, {D + 1}), lambda j:
+            s.sw[c + 1][j] * (1 - (1.0 / (1e-4 * (1000 + s.i))) * 1e-4)
+            + CASE WHEN (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END)
+                        * (list_sum(list_transform(range(1, {D + 1}), lambda q: s.sw[c + 1][q] * o.features[q])) + s.sb[c + 1]) <= 1
+                   THEN (1.0 / (1e-4 * (1000 + s.i))) * (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END) * o.features[j]
+                   ELSE 0 END)),
+        list_transform(range(0, {K}), lambda c: s.sb[c + 1]
+            + CASE WHEN (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END)
+                        * (list_sum(list_transform(range(1, {D + 1}), lambda q: s.sw[c + 1][q] * o.features[q])) + s.sb[c + 1]) <= 1
+                   THEN (1.0 / (1e-4 * (1000 + s.i))) * (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END) ELSE 0 END),
+        list_transform(range(0, {K}), lambda c: list_transform(range(1, {D + 1}), lambda j:
+            s.pw[c + 1][j] + CASE WHEN list_sum(list_transform(o.features, lambda v: v * v)) > 0 THEN
+              least(1.0, greatest(0.0, 1 - (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END)
+                   * (list_sum(list_transform(range(1, {D + 1}), lambda q: s.pw[c + 1][q] * o.features[q])) + s.pb[c + 1]))
+                   / list_sum(list_transform(o.features, lambda v: v * v)))
+              * (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END) * o.features[j] ELSE 0 END)),
+        list_transform(range(0, {K}), lambda c: s.pb[c + 1] + CASE WHEN list_sum(list_transform(o.features, lambda v: v * v)) > 0 THEN
+              least(1.0, greatest(0.0, 1 - (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END)
+                   * (list_sum(list_transform(range(1, {D + 1}), lambda q: s.pw[c + 1][q] * o.features[q])) + s.pb[c + 1]))
+                   / list_sum(list_transform(o.features, lambda v: v * v)))
+              * (CASE WHEN o.label = c THEN 1.0 ELSE -1.0 END) ELSE 0 END)
+      FROM steps s JOIN ordered o ON o.i = s.i + 1),
+    final AS (SELECT * FROM steps ORDER BY i DESC LIMIT 1)
+    SELECT 'sgd' AS model, CAST(c - 1 AS INTEGER) AS slot, final.i AS n, sw[c] AS vec, sb[c] AS bias FROM final, range(1, {K + 1}) t(c)
+    UNION ALL
+    SELECT 'pac', CAST(c - 1 AS INTEGER), final.i, pw[c], pb[c] FROM final, range(1, {K + 1}) t(c)"""
+
+
+SEQUENTIAL_LINEAR = _sequential_linear()
