@@ -105,7 +105,6 @@ class ByteBpe:
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = {text: i.to_bytes(4, "little") for text, i in added.items()}
         self._spelled = spelled | {i: text.encode() for text, i in added.items()}
-        self.size = max(self._spelled) + 1
         self._cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         self._word = re.compile(pattern)
         self._packed = {i: i.to_bytes(4, "little") for i in usable}

@@ -1,6 +1,6 @@
 """Jobs over a folder of Parquet tables: documents, labels, embeddings and conversations.
 
-Each takes (spark, folder) and returns its whole result. The tokenizer file is
+Each takes (spark, folder) and returns its whole result. Tokenizer files are
 looked for in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.llm import (ball_tree, bpe, chat, mixing, multi_index, packing, quality, secrets, simhash, toxicity)
 from tideline.sources.tables import read_table
 
+# One byte-level BPE vocabulary, as a tokenizers file and as a rank file.
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE tokenizer in TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """Path of a file in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,7 @@ def search_nearby(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenise every document and pack the tokens into rows of equal length."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(RANKS))
 
 
 def rate_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,20 +7,67 @@ still has room. A segment tree over room sizes finds that row.
 
 from __future__ import annotations
 
+import base64
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tideline.llm import bpe
 from tideline.llm.common import keyed_text, text_slices
 
 # Tokens per row.
 ROW_TOKENS = 2048
 
+# Text bytes packed together by a task.
+SLICE_BYTES = 16_000_000
+
+# How the vocabularies of rank files split text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class Tokens:
+    """Encoder for the contents of a rank file: a base64 token and its rank on each line.
+
+    Ids come as little-endian numbers of 16 bits where the vocabulary allows, else of 32.
+    """
+
+    def __init__(self, ranks: bytes) -> None:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self._encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=merges,
+                                         special_tokens={}).encode_ordinary
+        self.dtype, self._code = ("<u2", "H") if max(merges.values()) < 1 << 16 else ("<u4", "I")
+
+    def _ids(self, text: str) -> bytes:
+        return array(self._code, self._encode(text)).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of whole texts. A piece of text between single spaces is encoded once for all of them."""
+        pieces: set[str] = set()
+        for text in texts:
+            pieces.update(text.split(" ")[1:])
+        # After a space that follows another white space character a word may begin elsewhere.
+        known = {p: self._ids(" " + p) for p in pieces if p and not p[0].isspace()}
+        return [np.frombuffer(self._joined(text, known), self.dtype) for text in texts]
+
+    def _joined(self, text: str, known: dict[str, bytes]) -> bytes:
+        first, *rest = text.split(" ")
+        try:
+            return self._ids(first) + b"".join(map(known.__getitem__, rest))
+        except KeyError:
+            return self._ids(text)
+
+
+@lru_cache(maxsize=1)
+def loaded(ranks: bytes) -> Tokens:
+    """The encoder of this Python worker, kept from task to task."""
+    return Tokens(ranks)
+
 
 class RoomTree:
     """Counts of rows by the room they have left, as a segment tree that finds the smallest room of at least a size."""
@@ -81,6 +128,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, row_tokens: int = ROW_TOKENS
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of `row_tokens` tokens, packed among the documents that a task reads together.
 
+    `tokenizer` is the path of a rank file on the driver.
+
     - input_ids: the row's token ids, padded at its end with `padding`; little-endian unsigned 16-bit numbers if
       the vocabulary has at most 65,536 entries, else 32-bit ones. The rows stacked are the id matrix.
     - n_tokens: tokens before the padding. cu_seqlens: where segments begin, and at last n_tokens.
@@ -92,13 +141,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, row_tokens: int = ROW_TOKENS
     Null and empty texts have no tokens and so no segment. Repeated rows are packed each.
     """
     keyed = keyed_text(docs, key, text).withColumn("key", F.col("key").cast("bigint"))
-    spec = docs.sparkSession.sparkContext.broadcast(bpe.read_tokenizer(tokenizer))
+    with open(tokenizer, "rb") as file:  # a megabyte or so
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.loaded(*spec.value)
-        width = "<u2" if encoder.size <= 1 << 16 else "<u4"
-        for part in text_slices(batches, limit=bpe.SLICE_BYTES):
-            tokens = [np.frombuffer(x, "<u4") for x in encoder.encode(part.column("text").to_pylist())]
+        encoder = loaded(ranks.value)
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            tokens = encoder.encode(part.column("text").to_pylist())
             pieces = [(i, at) for i, ids in enumerate(tokens) for at in range(0, len(ids), row_tokens)]
             sizes = [min(row_tokens, len(tokens[i]) - at) for i, at in pieces]
             keys = part.column("key").to_pylist()
@@ -108,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, row_tokens: int = ROW_TOKENS
                 filled = sum(lengths)
                 rest = row_tokens - filled
                 ids = [tokens[pieces[p][0]][pieces[p][1]:pieces[p][1] + sizes[p]] for p in row]
-                rows["input_ids"].append(np.concatenate([*ids, np.full(rest, padding)]).astype(width).tobytes())
+                rows["input_ids"].append(np.concatenate([*ids, np.full(rest, padding)]).astype(encoder.dtype).tobytes())
                 rows["n_tokens"].append(filled)
                 rows["cu_seqlens"].append([0, *np.cumsum(lengths).tolist()])
                 rows["position_ids"].append(np.concatenate([np.arange(n) for n in (*lengths, rest)])
