@@ -28,10 +28,10 @@ from tokenizers import pre_tokenizers
 from tideline.llm.common import key_schema, keyed_text, text_slices
 
 # Token pairs whose border a Python worker remembers; the memory is emptied when full and filled anew.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 500_000
 
 # Text bytes encoded together. Larger slices share more words, and take about ten times their size in memory.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 10_000_000
 
 
 def _char_class(chars: Iterable[str]) -> str:
@@ -74,6 +74,13 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def common_prefix(a: bytes, b: bytes) -> int:
+    """Number of bytes with which both begin."""
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (differing.bit_length() + 7) // 8
+
+
 class ByteBpe:
     """Encoder and decoder for the contents of a byte-level BPE tokenizer file.
 
@@ -139,11 +146,7 @@ class ByteBpe:
             self._pairs.clear()
         out, previous = {}, b""
         for text, word in spelled:
-            depth = 0
-            for x, y in zip(previous, word):
-                if x != y:
-                    break
-                depth += 1
+            depth = common_prefix(previous, word)
             while depth < len(word):
                 # Exactly one token fits behind the encoding of what precedes it. The likeliest
                 # is the last one grown by a byte; then come the suffixes, shortest first.
@@ -184,21 +187,26 @@ class ByteBpe:
             first, *rest = run.split(" ")
             pieces.add((first,))
             pieces.update(rest)
-        known, words = {}, {}
+        known, words, letters = {}, {}, []
         for piece in pieces:
             if piece in self._recent:
                 known[piece] = self._recent[piece]
             elif isinstance(piece, tuple):
                 words[piece] = self._word.findall(piece[0])
             elif piece.isalpha():
-                words[piece] = (" " + piece,)
+                letters.append(piece)
             elif piece and not piece[0].isspace():
                 words[piece] = self._word.findall(" " + piece)
-        ids = self.encode_words(chain.from_iterable(words.values()))
+        ids = self.encode_words(chain(map(" ".__add__, letters), chain.from_iterable(words.values())))
+        known.update((piece, ids[" " + piece]) for piece in letters)
         known.update((piece, b"".join(map(ids.__getitem__, found))) for piece, found in words.items())
         self._recent = known
         return [self._joined(text, parts, known) for text, parts in zip(texts, runs)]
 
+    def forget(self) -> None:
+        """Give back the memory that grows with the texts."""
+        self._recent = {}
+
     def _joined(self, text: str, runs: list[str], known: dict) -> bytes:
         encoded = []
         for run in runs:
@@ -246,6 +254,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
             yield pa.record_batch({
                 "key": part.column("key"), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                 "ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(bpe.decode, ids), pa.string())})
+        bpe.forget()  # the worker may go on to other jobs
 
     return keyed.mapInArrow(run, key_schema(keyed, "n_tokens BIGINT, ids BINARY, decoded STRING")) \
         .withColumnRenamed("key", key)
