@@ -119,3 +119,20 @@ def test_model_store_commits_last(spark, tmp_path):
     assert store.newest_committed() == 4 and store.newest_committed(below=4) is None
     assert store.meta(4)["features"] == presets.FEATURE_NAMES
     assert store.rows(4).count() == state.count()
+
+
+def test_only_one_json_object_is_an_envelope(spark):
+    from tideline import presets
+    from tideline.sources import feeds as fd
+
+    # Made-up lines.
+    record = '{"feature1":"ASSAULT","feature7":NaN}'
+    values = {f'{{"a":{record}}}{{"b":{record}}}': None, f'{{"a":{record}}} junk}}': None,
+              f'{{"a":5,"b":{record}}}': ["a", "b"], f'{{"a":{record},"a":{record}}}': ["a", "a"], "{}": [],
+              f' {{"a":{record}}} ': ["a"], '{"a":{"feature1":"ASS': None}
+    lines = spark.createDataFrame([(v,) for v in values], "value STRING")
+    got = lines.select("value", fd.envelope("value", presets.LABELLED_RECORD).alias("e")) \
+        .selectExpr("value", "map_keys(e) AS keys", "map_values(e).feature1 AS names").collect()
+    assert {r["value"]: r["keys"] for r in got} == values
+    mixed = next(r for r in got if '"a":5' in r["value"])
+    assert mixed["names"] == [None, "ASSAULT"]

@@ -94,3 +94,63 @@ def test_pinned_version_must_be_committed(spark, sf001):
         with pytest.raises(ms.NoCommittedVersion):
             scoring.score_version(spark, sf001, version)
     assert scoring.score_version(spark, sf001, 3).count() > 0
+
+
+def _labelled_lines(count: int) -> list[tuple]:
+    """Made-up labelled lines of 20 records, two lines to an arrival batch."""
+    import datetime
+    import json
+
+    start = datetime.datetime(2026, 3, 2, 6, 0, 0)
+    names = ["ASSAULT", "ROBBERY", "WARRANTS"]
+    return [(i, start + datetime.timedelta(seconds=3 * (i // 2)), json.dumps({
+        str(r): {"feature0": f"2015-05-{r % 28 + 1:02d} 23:53:00", "feature1": names[(i + r) % 3], "feature3": "Monday",
+                 "feature4": "PARK", "feature7": -122.4 + r / 100 + i / 1000, "feature8": 37.7 + r / 200}
+        for r in range(20)})) for i in range(count)]
+
+
+def test_lines_in_any_files_train_the_same_model(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tideline import presets
+    from tideline.streaming import training as tr
+
+    lines = _labelled_lines(6)
+    # One file; a folder of part files; and a late file that completes batches already learned.
+    deliveries = {"one": [lines], "two": [lines[:3], lines[3:]], "late": [[lines[i] for i in (0, 2, 4, 5)],
+                                                                         [lines[i] for i in (1, 3)]]}
+    logs, counts = {}, {}
+    for name, files in deliveries.items():
+        folder = tmp_path / name
+        for i, part in enumerate(files):
+            target = folder / ("train_feed.parquet" if name == "one" else f"train_feed_{i}.parquet")
+            spark.createDataFrame(part, presets.FEED_SCHEMA).coalesce(1).write.parquet(str(target))
+        spark.read.parquet(f"{sf0001}/vocab_entries.parquet").write.parquet(str(folder / "vocab_entries.parquet"))
+        sink = streams.training_sink(spark, str(folder), str(tmp_path / f"{name}-run"))
+        assert tr.run_to_end(tr.read_feed_stream(spark, str(folder), "train_feed"), sink, str(tmp_path / f"{name}-c"))
+        logs[name] = sorted(tuple(r)[:6] for r in tr.log_table(spark, sink).collect())
+        newest = sink.store.rows(sink.store.newest_committed()).where(F.col("model") == "nb")
+        counts[name] = sorted((r["slot"], r["n"]) for r in newest.collect())
+    assert logs["one"] == logs["two"] == logs["late"] and len(logs["one"]) == 3
+    assert counts["one"] == counts["two"] == counts["late"]
+    assert sum(n for _, n in counts["one"]) == sum(row[4] for row in logs["one"]) > 80
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from tideline.sources import feeds as fd
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    got = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # 02:30 does not exist in Los Angeles on this day.
+            times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2026-03-08 02:30:00', "
+                              "TIMESTAMP_NTZ'2026-03-08 03:30:00')) AS t")
+            batches = [r[0] for r in times.select(fd.batch_of("t")).collect()]
+            versions = _rows(streams.score_as_of_version(spark, sf0001).groupBy("version").count())
+            got.append((batches, versions))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0] == got[1] == got[2]
+    assert got[0][0][1] - got[0][0][0] == 1200

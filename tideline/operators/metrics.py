@@ -53,43 +53,42 @@ def class_report(spark: SparkSession, conf: DataFrame, classes: int, models: lis
     The class domain is every code 0..classes-1 for every model (and group)
     that has held-out rows, so absent classes report zeros.
     """
-    r = F.col("rows")
-    tp = conf.where(F.col("label") == F.col("pred")).groupBy(*by, "model", F.col("label").alias("c")) \
-        .agg(F.sum(r).alias("tp"))
-    support = conf.groupBy(*by, "model", F.col("label").alias("c")).agg(F.sum(r).alias("support"))
-    predicted = conf.groupBy(*by, "model", F.col("pred").alias("c")).agg(F.sum(r).alias("predicted"))
-    groups = conf.groupBy(*by, "model").agg(F.sum(r).alias("total"))
-    domain = groups.select(*by, "model", "total",
-                           F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias("c"))
-    keys = [*by, "model", "c"]
-    per = (domain.join(tp, keys, "left").join(support, keys, "left").join(predicted, keys, "left")
-           .fillna(0, ["tp", "support", "predicted"]))
-    zero = F.lit(0.0)
-    per = per.select(
-        *by, "model", "c", "total", F.col("support").cast("bigint").alias("support"),
-        F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(zero).alias("precision"),
-        F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(zero).alias("recall"),
-        F.when(F.col("predicted") + F.col("support") > 0,
-               2.0 * F.col("tp") / (F.col("predicted") + F.col("support"))).otherwise(zero).alias("f1"),
-        F.col("tp"))
-    rows = per.select(*by, "model", F.col("c").cast("string").alias("label"), "precision", "recall", "f1",
-                      "support")
-    avg = per.groupBy(*by, "model").agg(
-        F.first("total").alias("total"), F.sum("tp").alias("tp"),
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"))
-    total = F.col("total")
-    acc = F.try_divide(F.col("tp").cast("double"), total)
-    micro = avg.select(*by, "model", F.lit("micro").alias("label"), acc.alias("precision"),
-                       acc.alias("recall"), acc.alias("f1"), total.cast("bigint").alias("support"))
-    macro = avg.select(*by, "model", F.lit("macro").alias("label"), F.col("mp").alias("precision"),
-                       F.col("mr").alias("recall"), F.col("mf").alias("f1"), total.cast("bigint").alias("support"))
-    weighted = avg.select(*by, "model", F.lit("weighted").alias("label"),
-                          F.try_divide("wp", total).alias("precision"), F.try_divide("wr", total).alias("recall"),
-                          F.try_divide("wf", total).alias("f1"), total.cast("bigint").alias("support"))
-    return rows.unionByName(micro).unionByName(macro).unionByName(weighted)
+    # Every confusion row counts once for its label and once for its prediction, so one pass gives all figures.
+    none, rows = F.lit(0).cast("bigint"), F.col("rows").cast("bigint")
+    hit = F.when(F.col("label") == F.col("pred"), rows).otherwise(none)
+    sides = conf.select(*by, "model", F.inline(F.array(
+        F.struct(F.col("label").cast("int").alias("c"), rows.alias("support"), none.alias("predicted"),
+                 hit.alias("tp")),
+        F.struct(F.col("pred").cast("int").alias("c"), none.alias("support"), rows.alias("predicted"),
+                 none.alias("tp")))))
+    counts = sides.groupBy(*by, "model", "c").agg(*[F.sum(x).alias(x) for x in ("support", "predicted", "tp")])
+    groups = counts.groupBy(*by, "model").agg(
+        F.sum("support").alias("total"), F.sum("tp").alias("hits"),
+        F.map_from_entries(F.collect_list(F.when(F.col("c").isNotNull(), F.struct(
+            "c", F.struct("support", "predicted", "tp"))))).alias("counts"))
+
+    def figures(c):
+        got = F.try_element_at("counts", c)
+        support, predicted, tp = (F.coalesce(got[x], none) for x in ("support", "predicted", "tp"))
+        ratios = ((tp, predicted), (tp, support), (2 * tp, predicted + support))
+        return F.struct(c.cast("string").alias("label"), *[
+            F.coalesce(F.try_divide(x.cast("double"), y), F.lit(0.0)).alias(name)
+            for name, (x, y) in zip(("precision", "recall", "f1"), ratios)], support.alias("support"))
+
+    per = groups.withColumn("classes", F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), figures))
+
+    def average(label, value):
+        return F.struct(F.lit(label).alias("label"), *[value(x).alias(x) for x in ("precision", "recall", "f1")],
+                        F.col("total").alias("support"))
+
+    def total(name, weight):
+        return F.aggregate("classes", F.lit(0.0), lambda sofar, c: sofar + c[name] * weight(c))
+
+    averages = F.array(
+        average("micro", lambda _: F.try_divide(F.col("hits").cast("double"), "total")),
+        average("macro", lambda x: total(x, lambda c: F.lit(1.0)) / classes),
+        average("weighted", lambda x: F.try_divide(total(x, lambda c: c["support"]), "total")))
+    return per.select(*by, "model", F.inline(F.concat("classes", averages)))
 
 
 def top_confusions(conf: DataFrame, models: list[str], top: int = 10) -> DataFrame:

@@ -100,8 +100,11 @@ def train_incidents(spark: SparkSession, folder: str, voc=None) -> TrainingState
 
 
 def batch_train(spark: SparkSession, folder: str) -> DataFrame:
-    """The four-model state of one batch of all incidents, in the model-store layout."""
-    return train_incidents(spark, folder).frame(spark)
+    """Train on all incidents as one batch and commit the state as a model version; returns the version's rows."""
+    voc = common.vocab(spark, folder)
+    store = ms.ModelStore(spark, run_dir(spark, "batch-train"))
+    store.save(train_incidents(spark, folder, voc).frame(spark), 1, ms.default_meta(voc))
+    return store.rows(1).drop("version")
 
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,10 +168,17 @@ def separable_learning_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """vec_id, label, features, valid, h, held_out of the embeddings table, and its width."""
+    """vec_id, label, features, valid, h, held_out of the embeddings table, and its width.
+
+    Fails if vectors without nulls differ in length, since no one width fits them all.
+    """
     emb = read_table(spark, folder, "embeddings")
     feats = F.col("embedding").cast("array<double>")
-    dims = emb.select(F.max(F.size("embedding")).alias("d")).first()["d"] or 0
+    size = F.when(F.forall("embedding", lambda v: v.isNotNull()) & (F.size("embedding") > 0), F.size("embedding"))
+    widths = emb.agg(F.min(size).alias("least"), F.max(size).alias("most")).first()
+    if widths["least"] != widths["most"]:
+        raise ValueError(f"embeddings have {widths['least']} to {widths['most']} components")
+    dims = widths["most"] or 0
     df = emb.select("vec_id", F.col("label").cast("int").alias("label"), feats.alias("features"))
     ok = (F.col("label").isNotNull() & F.col("features").isNotNull() & (F.size("features") == dims)
           & F.forall("features", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))))

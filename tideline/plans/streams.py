@@ -55,10 +55,12 @@ def accuracy_log(spark: SparkSession, folder: str) -> DataFrame:
 def stream_train_resume(spark: SparkSession, folder: str, stop_after: int = 2) -> DataFrame:
     """Training stopped every `stop_after` batches and restarted from its checkpoint until done."""
     root = run_dir(spark, "stream-train-resume")
-    for _ in range(100_000):
+    while True:
         sink = training_sink(spark, folder, root, stop_after)
         if tr.run_to_end(tr.read_feed_stream(spark, folder, "train_feed"), sink, f"{root}/checkpoint"):
             break
+        if not sink.learned:
+            raise RuntimeError("the restarted training stream makes no progress")
     return tr.log_table(spark, training_sink(spark, folder, root))
 
 
@@ -109,11 +111,10 @@ def score_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
     if len(commits) > ms.MODEL_ROW_LIMIT:
         raise ValueError("too many committed versions to score as of arrival time")
     records = fd.unlabelled_records(feed_lines(spark, folder, "score_feed"), keep=["received_at"])
-    version = F.lit(None).cast("bigint")
-    if commits:
-        version = F.greatest(*[F.when(F.col("received_at") >= F.lit(c["at"]), F.lit(c["version"]))
-                               for c in commits]) if len(commits) > 1 else \
-            F.when(F.col("received_at") >= F.lit(commits[0]["at"]), F.lit(commits[0]["version"]))
+    # Times are compared as text turned into wall-clock time; a Python datetime would get the session's time zone.
+    reached = [F.when(F.col("received_at") >= F.lit(str(c["at"])).cast("timestamp_ntz"), F.lit(c["version"]))
+               for c in commits]
+    version = F.greatest(F.lit(None), F.lit(None), *reached)
     feats = records.withColumn("version", version.cast("bigint"))
     feats = scoring_features(feats, voc, keep=["line_id", "pos", "version"])
     bundles = {int(c["version"]): ms.load_models(table, c["version"]) for c in commits}

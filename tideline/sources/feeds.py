@@ -31,12 +31,20 @@ def dedup_lines(feed: DataFrame) -> DataFrame:
 
 
 def envelope(value, record: T.StructType) -> Column:
-    """The envelope as MAP<STRING, record>, null when it is not one JSON object."""
+    """The envelope as MAP<STRING, record>, null when it is not exactly one JSON object.
+
+    A value that is no record gives a null record under its key.
+    """
     value = F.col(value) if isinstance(value, str) else value
+    # Inside brackets, whatever follows the object is an error or a second element instead of being ignored.
+    listed = F.concat(F.lit("["), value, F.lit("]"))
+    typed = F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), record)))
+    texts = F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    loose = F.transform_values(F.get(texts, F.lit(0)), lambda _, v: F.from_json(v, record))
     text = strip(value)
-    parsed = F.from_json(value, T.MapType(T.StringType(), record))
-    whole = text.startswith("{") & text.endswith("}")
-    return F.when(whole, parsed)
+    return F.when(text.startswith("{") & text.endswith("}"),
+                  F.when(F.size(typed) == 1, F.coalesce(F.get(typed, F.lit(0)), loose))
+                  .when(typed.isNull() & (F.size(texts) == 1), loose))
 
 
 def envelope_status(value, parsed) -> Column:
@@ -90,16 +98,10 @@ def record_key(value, pos) -> Column:
 
 
 def batch_of(received_at, seconds: int = presets.Hyper.batch_seconds) -> Column:
-    """Arrival batch: floor(epoch seconds / batch length)."""
-    ts = F.col(received_at) if isinstance(received_at, str) else received_at
-    return F.floor(epoch_micros(ts) / F.lit(1_000_000 * seconds)).cast("bigint")
-
-
-def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no time zone applied."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            ts.cast("timestamp_ntz"))
+    """Arrival batch: floor(epoch seconds / batch length), of wall-clock times in any session time zone."""
+    ts = (F.col(received_at) if isinstance(received_at, str) else received_at).cast("timestamp_ntz")
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.floor((F.unix_date(ts.cast("date")).cast("bigint") * 86_400 + clock) / F.lit(seconds)).cast("bigint")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

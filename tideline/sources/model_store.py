@@ -85,7 +85,9 @@ class ModelStore:
             return None
         try:
             return self.spark.read.parquet(f"{self.root}/{sub}")
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def table(self) -> DataFrame:
@@ -118,11 +120,14 @@ class ModelStore:
     def rows(self, version: int) -> DataFrame:
         return version_rows(self.table(), version)
 
-    def committed_between(self, low: int, high: int) -> set[int]:
-        """Committed versions in [low, high] (one small listing, not one per version)."""
-        t = self.table().where(F.col("committed_at").isNotNull()
-                               & F.col("version").between(low, high)).select("version").distinct()
-        return {r[0] for r in t.collect()}
+    def committed_batches(self, epoch: int) -> set[int]:
+        """Batches that the micro-batch `epoch` has committed, read from the commit markers alone."""
+        commits = self._read("commits")
+        if commits is None:
+            return set()
+        of = commits.select(F.get_json_object("meta", "$.epoch").cast("bigint").alias("epoch"),
+                            F.get_json_object("meta", "$.batch_id").cast("bigint").alias("batch_id"))
+        return {r["batch_id"] for r in of.where(F.col("epoch") == epoch).distinct().collect()}
 
     def is_committed(self, version: int) -> bool:
         commits = self._read("commits")
