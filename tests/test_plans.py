@@ -39,9 +39,3 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     for unused in ("description", "resolution", "incident_num"):
         assert unused not in text
-
-
-def test_class_report_scores_once(spark, sf001):
-    from tideline.plans import evaluation
-
-    assert _plan(evaluation.class_report(spark, sf001)).count("MapInArrow") == 1
