@@ -8,8 +8,9 @@ one pass, no shuffle, no per-row Python. Several model versions can be
 applied in the same pass, chosen per row by a key column.
 
 Outputs (each optional): `nb` (naive Bayes arg-max), `sgd` and `pac` (linear
-arg-max), `mbk` (nearest centre) and `dist2` (its squared distance). Ties go
-to the lowest slot. Rows that are not valid get nulls.
+arg-max), `mbk` (nearest centre), `dist2` (its squared distance) and `probs`
+(the naive Bayes probability of every class). Ties go to the lowest slot. Rows
+that are not valid get nulls.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 OUTPUT_TYPES = {"nb": T.IntegerType(), "sgd": T.IntegerType(), "pac": T.IntegerType(),
-                "mbk": T.IntegerType(), "dist2": T.DoubleType()}
+                "mbk": T.IntegerType(), "dist2": T.DoubleType(), "probs": T.ArrayType(T.DoubleType())}
+
+# Probabilities below this are reported as 0.
+LEAST_PROBABILITY = 1e-12
 
 
 def _params(models) -> dict:
@@ -48,15 +52,22 @@ def _params(models) -> dict:
     return out
 
 
-def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid: str | None, key: str | None):
+def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid: str | None, key: str | None,
+            classes: int, least: float = LEAST_PROBABILITY):
     """The per-partition function; self-contained, so executors need nothing but NumPy and Arrow."""
     def _evaluate(params: dict, x: np.ndarray, outputs) -> dict:
         res = {}
-        if "nb" in outputs and "nb" in params:
+        if ("nb" in outputs or "probs" in outputs) and "nb" in params:
             slots, const, mu, var = params["nb"]
             diff = x[:, None, :] - mu[None, :, :]
             score = const[None, :] - 0.5 * (diff * diff / var[None, :, :]).sum(axis=2)
             res["nb"] = slots[np.argmax(score, axis=1)]
+            if "probs" in outputs:
+                # Measured from the best score, so that hugely negative scores do not all vanish.
+                odds = np.exp(score - score.max(axis=1, keepdims=True))
+                share = odds / odds.sum(axis=1, keepdims=True)
+                res["probs"] = np.zeros((len(x), classes))
+                res["probs"][:, slots] = np.where(share < least, 0.0, share)
         for name in ("sgd", "pac"):
             if name in outputs and name in params:
                 slots, w, b = params[name]
@@ -94,7 +105,8 @@ def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid
                 kcol = rb.column(rb.schema.get_field_index(key))
                 key_ok = ~np.asarray(kcol.is_null().to_numpy(zero_copy_only=False), dtype=bool)
                 keys = kcol.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            cols = {o: np.zeros(n, dtype=np.float64 if o == "dist2" else np.int32) for o in outputs}
+            cols = {o: np.zeros((n, classes) if o == "probs" else n, dtype=np.float64 if o in ("dist2", "probs")
+                                else np.int32) for o in outputs}
             have = {o: np.zeros(n, dtype=bool) for o in outputs}
             for k, params in params_by_key.items():
                 rows = ok & key_ok & (keys == k)
@@ -108,8 +120,12 @@ def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid
             arrays = list(rb.columns)
             names = list(rb.schema.names)
             for o in outputs:
-                typ = pa.float64() if o == "dist2" else pa.int32()
-                arrays.append(pa.array(cols[o], type=typ, mask=~have[o]))
+                if o == "probs":
+                    lists = [row if known else None for row, known in zip(cols[o], have[o])]
+                    arrays.append(pa.array(lists, type=pa.list_(pa.float64())))
+                else:
+                    typ = pa.float64() if o == "dist2" else pa.int32()
+                    arrays.append(pa.array(cols[o], type=typ, mask=~have[o]))
                 names.append(o)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
@@ -117,8 +133,9 @@ def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid
 
 
 def score(df: DataFrame, models, outputs=("nb", "sgd", "pac", "mbk"), features: str = "features",
-          valid: str | None = "valid", key: str | None = None, dims: int | None = None) -> DataFrame:
-    """`df` with one column per requested output.
+          valid: str | None = "valid", key: str | None = None, dims: int | None = None,
+          classes: int = 0) -> DataFrame:
+    """`df` with one column per requested output; `probs` needs the number of classes.
 
     `models` is one Models bundle, or a dict from the integer value of column
     `key` to a bundle, so that each row is scored by its own version.
@@ -132,4 +149,4 @@ def score(df: DataFrame, models, outputs=("nb", "sgd", "pac", "mbk"), features:
                      for p in params.values() for name in p), 0)
     outputs = tuple(outputs)
     schema = T.StructType(list(df.schema.fields) + [T.StructField(o, OUTPUT_TYPES[o], True) for o in outputs])
-    return df.mapInArrow(_runner(params, outputs, dims, features, valid, key), schema)
+    return df.mapInArrow(_runner(params, outputs, dims, features, valid, key, classes), schema)

@@ -20,7 +20,7 @@ from tideline.operators.features import incident_features, with_features, with_s
 from tideline.operators.ranking import with_rank
 from tideline.plans import batches as bt
 from tideline.plans import common
-from tideline.plans.incremental import ALL_MODELS, TrainingState
+from tideline.plans.incremental import ALL_MODELS, TrainingState, batch_accuracy
 from tideline.operators import naive_bayes as nbm
 from tideline.operators.naive_bayes import NaiveBayesModel
 from tideline.session import run_dir
@@ -171,17 +171,12 @@ def batch_class_report(spark: SparkSession, folder: str) -> DataFrame:
     def report(log: bt.BatchLog, state: TrainingState) -> None:
         if not log.holdout_rows:
             return
-        hold = staged.where((F.col("batch_id") == log.batch_id) & F.col("valid") & F.col("held_out"))
-        scored = state.models().score(hold.select("label", "features"), ["nb"], valid=None)
-        (scored.groupBy(F.col("label").cast("int").alias("label"), F.col("nb").alias("pred"))
-         .agg(F.count(F.lit(1)).alias("rows")).coalesce(1)
+        (spark.createDataFrame(log.confusion, bt.CONFUSION_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{counts}/batch_id={log.batch_id}"))
 
-    bt.run_batches(staged, bt.batch_ids(staged), bt.empty_state(), "key", ("nb",), on_batch=report,
-                   evaluate=False)
+    bt.run_batches(staged, bt.batch_ids(staged), bt.empty_state(), "key", ("nb",), on_batch=report)
     try:
-        conf = spark.read.parquet(counts).select(F.col("batch_id").cast("bigint"), F.lit("nb").alias("model"),
-                                                 "label", "pred", "rows")
+        conf = spark.read.parquet(counts).select(F.col("batch_id").cast("bigint"), "model", "label", "pred", "rows")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
             raise
@@ -240,7 +235,7 @@ def batch_size_comparison(spark: SparkSession, folder: str) -> DataFrame:
         hold = ranked.where(F.col("valid") & F.col("held_out"))
         for size in (10_000, 50_000, 100_000):
             state, _ = replay_incidents(spark, ranked, size, f"replay-{size}")
-            acc = bt.batch_accuracy(state.models(), hold)
+            acc = batch_accuracy(state.models(), hold)
             out += [(size, m, int(acc["rows"]), acc["correct"][m], acc["accuracy"][m]) for m in ALL_MODELS]
     finally:
         cached.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import presets
-from tideline.operators import kmeans, linear
+from tideline.operators import kmeans, linear, metrics
 from tideline.operators import naive_bayes as nbm
 from tideline.operators.features import with_shard
 from tideline.operators.kmeans import Centres
@@ -131,6 +131,22 @@ def learn(state: TrainingState, rows: DataFrame, key: str, models=ALL_MODELS,
     return out
 
 
+def batch_confusion(models: Models, holdout: DataFrame, names=ALL_MODELS) -> list[tuple]:
+    """(model, label, pred, rows) of held-out rows, in one pass; at most classes x classes entries a model."""
+    scored = models.score(holdout.select("label", "features"), names, valid=None)
+    counts = metrics.confusion(metrics.stack_predictions(scored, list(names)))
+    return [(r["model"], r["label"], r["pred"], r["rows"]) for r in counts.collect()]
+
+
+def confusion_accuracy(confusion: list[tuple], names=ALL_MODELS) -> dict:
+    """Share of correct rows per model of a collected confusion table."""
+    rows, hits = dict.fromkeys(names, 0), dict.fromkeys(names, 0)
+    for model, label, pred, n in confusion:
+        rows[model] += n
+        hits[model] += n if label == pred else 0
+    return {m: hits[m] / rows[m] if rows[m] else None for m in names}
+
+
 def batch_accuracy(models: Models, holdout: DataFrame, names=ALL_MODELS) -> dict:
     """Share of held-out rows predicted correctly per model, in one pass."""
     scored = models.score(holdout.select("label", "features"), names, valid=None)

@@ -1,8 +1,8 @@
 """Scoring jobs: predictions of stored models for open incidents.
 
-A model version is at most a few hundred rows, so it is collected once and
-inlined into one projection that scores all four models in a single pass over
-the open incidents: no join, no shuffle and no Python on the executors.
+A model version is at most a few hundred rows, so it is collected once and sent
+with the tasks, which score all four models in a single pass over Arrow batches
+of the open incidents: no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.encoding import decode
+from tideline.operators.scoring import score
 from tideline.plans import common
 from tideline.session import run_dir
 from tideline.sources import model_store as ms
@@ -35,6 +36,13 @@ def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(common.open_features(spark, folder), ["nb"]).select("id", F.col("nb").alias("pred"))
 
 
+def nb_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes probability of every category for each open incident, null when its features are invalid."""
+    models = common.newest_models(spark, folder)
+    return score(common.open_features(spark, folder), models, ["probs"], dims=common.DIMS,
+                 classes=common.CLASSES).select("id", "probs")
+
+
 def linear_predict(spark: SparkSession, folder: str) -> DataFrame:
     """SGD and passive-aggressive codes of each open incident."""
     models = common.newest_models(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.encoding import decode
+from tideline.operators import metrics
 from tideline.operators.features import scoring_features
 from tideline.operators.scoring import score
 from tideline.plans import common
@@ -31,12 +32,13 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/lines").select("line_id", "received_at", "value")
 
 
-def training_sink(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> tr.TrainingSink:
-    """A training sink over incident feed records, with its model store below `root`."""
+def training_sink(spark: SparkSession, folder: str, root: str, stop_after: int | None = None,
+                  base: DataFrame | None = None, by_arrival: bool = True) -> tr.TrainingSink:
+    """A training sink over incident feed records, with its model store below `root`, on top of versions in `base`."""
     voc = common.vocab(spark, folder)
-    store = ms.ModelStore(spark, f"{root}/models")
-    return tr.TrainingSink(store, root, lambda lines: feed_training_rows(lines, voc, keep=["received_at"]),
-                           stop_after=stop_after)
+    store = ms.ModelStore(spark, f"{root}/models", base)
+    return tr.TrainingSink(store, root, lambda lines: feed_training_rows(lines, voc, keep=["batch_id"]),
+                           stop_after=stop_after, by_arrival=by_arrival)
 
 
 def stream_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +49,14 @@ def stream_train(spark: SparkSession, folder: str) -> DataFrame:
     return tr.log_table(spark, sink)
 
 
+def stream_class_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Class report of all four models on the held-out rows of every batch, from counts kept while training."""
+    root = run_dir(spark, "stream-class-report")
+    sink = training_sink(spark, folder, root)
+    tr.run_to_end(tr.read_feed_stream(spark, folder, "train_feed"), sink, f"{root}/checkpoint")
+    return metrics.class_report(spark, tr.confusion_table(spark, sink), common.CLASSES, sc.MODELS, by=["batch_id"])
+
+
 def accuracy_log(spark: SparkSession, folder: str) -> DataFrame:
     """The per-batch accuracy log that streaming training keeps."""
     return stream_train(spark, folder)
@@ -64,17 +74,16 @@ def stream_train_resume(spark: SparkSession, folder: str, stop_after: int = 2) -
     return tr.log_table(spark, training_sink(spark, folder, root))
 
 
-def scoring_sink(spark: SparkSession, folder: str, root: str) -> sc.ScoringSink:
+def scoring_sink(spark: SparkSession, folder: str, root: str, stop_after: int | None = None) -> sc.ScoringSink:
     """A scoring sink reading models from the folder's model_store table."""
     return sc.ScoringSink(ms.ModelStore(spark, base=common.model_table(spark, folder)), root,
-                          common.vocab(spark, folder))
+                          common.vocab(spark, folder), stop_after)
 
 
-def _score_stream(spark: SparkSession, folder: str, job: str, restarts: int = 0) -> DataFrame:
+def _score_stream(spark: SparkSession, folder: str, job: str) -> DataFrame:
     root = run_dir(spark, job)
     sink = scoring_sink(spark, folder, root)
-    for _ in range(restarts + 1):
-        tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, f"{root}/checkpoint")
+    tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, f"{root}/checkpoint")
     return sc.predictions(spark, sink)
 
 
@@ -84,8 +93,59 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The scoring stream restarted from its checkpoint; every record appears once."""
-    return _score_stream(spark, folder, "stream-score-resume", restarts=2).drop("batch_id")
+    """The scoring stream stopped in every micro-batch and restarted from its checkpoint; every record appears once.
+
+    Each stop comes after the micro-batch's output is written but before the
+    checkpoint counts it as done, so the restart has to replace that output.
+    """
+    root = run_dir(spark, "stream-score-resume")
+    sink = scoring_sink(spark, folder, root, stop_after=1)
+    while not tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, f"{root}/checkpoint"):
+        # The restarted run repeats the interrupted micro-batch and stops in the one after it.
+        sink = scoring_sink(spark, folder, root, stop_after=2)
+    return sc.predictions(spark, sink).drop("batch_id")
+
+
+def train_and_score_text(spark: SparkSession, folder: str, labelled: str, unlabelled: str,
+                         interval: float = 3, train_timeout: float = 110, score_timeout: float = 115) -> DataFrame:
+    """Train on text files of labelled envelope lines, then score text files of unlabelled ones.
+
+    `labelled` and `unlabelled` are folders of text files, each file one batch,
+    oldest first; `folder` holds the vocabularies. Micro-batches start every
+    `interval` seconds. A run ends after its timeout and is resumed until all
+    files are read. Returns id and the four decoded predictions of every record.
+    """
+    root = run_dir(spark, "text-feeds")
+    training = training_sink(spark, folder, f"{root}/train")
+    while not tr.run_timed(tr.read_text_stream(spark, labelled), training, f"{root}/train-checkpoint",
+                           interval, train_timeout):
+        pass
+    scoring = sc.ScoringSink(training.store, f"{root}/score", common.vocab(spark, folder))
+    while not tr.run_timed(tr.read_text_stream(spark, unlabelled), scoring, f"{root}/score-checkpoint",
+                           interval, score_timeout):
+        pass
+    return sc.predictions(spark, scoring).select("id", *sc.MODELS)
+
+
+def score_while_training(spark: SparkSession, folder: str, score_feed: DataFrame, train_feed: DataFrame) -> DataFrame:
+    """Score one stream while another trains new versions on top of the folder's stored ones.
+
+    Each micro-batch takes the next part of both streams. It is scored with the
+    version that was newest when it started; what it learns is one batch, used
+    from the next micro-batch on. Fails if the written predictions show any
+    other version.
+    """
+    root = run_dir(spark, "score-while-training")
+    training = training_sink(spark, folder, f"{root}/train", base=common.model_table(spark, folder), by_arrival=False)
+    scoring = sc.ScoringSink(training.store, f"{root}/score", common.vocab(spark, folder))
+    both = score_feed.withColumn("feed", F.lit("score")).unionByName(train_feed.withColumn("feed", F.lit("train")))
+    tr.run_to_end(both, sc.ReloadingSink(scoring, training), f"{root}/checkpoint")
+    out = sc.predictions(spark, scoring, keep=["epoch", "version"])
+    for used in out.select("epoch", "version").distinct().collect():
+        newest = training.store.newest_before(used["epoch"])
+        if used["version"] != newest:
+            raise RuntimeError(f"micro-batch {used['epoch']} used version {used['version']}, not {newest}")
+    return out.select("line_id", "pos", "id", "version", *sc.MODELS)
 
 
 def prediction_sink(spark: SparkSession, folder: str) -> DataFrame:

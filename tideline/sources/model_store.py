@@ -112,6 +112,23 @@ class ModelStore:
     def newest_committed(self, below: int | None = None) -> int | None:
         return newest_committed(self.table(), below)
 
+    def newest_before(self, epoch: int) -> int | None:
+        """Newest version that was committed before the micro-batch `epoch`, also when that is replayed."""
+        known = [] if self.base is None else [newest_committed(self.base)]
+        commits = self._read("commits")
+        if commits is not None:
+            of = F.get_json_object("meta", "$.epoch").cast("bigint")
+            known.append(commits.where(of.isNull() | (of < epoch)).agg(F.max("version").cast("bigint")).first()[0])
+        return max((v for v in known if v is not None), default=None)
+
+    def next_to_commit(self) -> int:
+        """One above every committed version and all of the base table; an unfinished version here is written again."""
+        known = [0] if self.base is None else [0, self.base.agg(F.max("version")).first()[0]]
+        commits = self._read("commits")
+        if commits is not None:
+            known.append(commits.agg(F.max("version").cast("bigint")).first()[0])
+        return max(v for v in known if v is not None) + 1
+
     def next_version(self) -> int:
         """One above the highest stored version, committed or not."""
         top = self.table().agg(F.max("version")).first()[0]
