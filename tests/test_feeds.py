@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tideline import presets
@@ -79,7 +79,7 @@ def test_encoder_policies_and_decode(spark):
                      encode("d", VOCAB["district"], "keep").alias("k")).collect()
     assert [r["c"] for r in rows] == [0, None, None, None]
     assert [r["k"] for r in rows] == ["0", "mission", " PARK", None]
-    with pytest.raises((SparkRuntimeException, PythonException, Exception)):
+    with pytest.raises(SparkRuntimeException, match="value outside the vocabulary"):
         df.select(encode("d", VOCAB["district"], "error")).collect()
     codes = spark.range(-1, 41).select(F.col("id").cast("int").alias("c"))
     names = {r["c"]: r["n"] for r in codes.select("c", decode("c", VOCAB["category"]).alias("n")).collect()}
