@@ -6,8 +6,12 @@ point minimising `-ln(u_r) / D2` among points with `D2 > 0` is chosen, where
 `D2` is the squared distance to the nearest chosen centre and
 `u_r = (h_r + 0.5) / 2^32` comes from the row hash with seed text `seed:r`.
 That is an exponential race, so each round samples with probability
-proportional to D2. Every round is one pass over the cached points in which
-each task returns only its local winner.
+proportional to D2.
+
+One pass over the cached points serves many rounds. D2 only shrinks as centres
+are added, so a point's figure only grows: each task returns the few points that
+lead each coming round, and a round is settled without another pass while its
+best point, measured against all centres, stays below every point left out.
 
 The update follows Sculley (2010): the whole batch is assigned to the old
 centres, then `c = (n * c + sum(x)) / (n + count)` and `n += count`; a centre
@@ -28,6 +32,10 @@ from pyspark.sql import types as T
 from tideline.functions.hashing import row_hash
 from tideline.functions.vectors import element
 
+# Rounds that one pass over the points prepares, and the points kept for each of them over all tasks.
+ROUNDS = 19
+CANDIDATES = 400
+
 
 @dataclass
 class Centres:
@@ -49,86 +57,98 @@ class Centres:
         return [(s, int(n), [float(v) for v in c]) for s, n, c in zip(self.slots, self.counts, self.vecs)]
 
 
-def _local_winner(centres: list[list[float]], dims: int, key_is_text: bool):
-    """Per-partition function: the point that wins this round's race within the partition.
+def _candidates(centres: list[list[float]], dims: int, rounds: list[int], keep: int, key_is_text: bool):
+    """Per-partition function: the `keep` points of the partition that lead each of the coming rounds.
 
-    Self-contained, so executors need only NumPy and Arrow.
+    Self-contained, so executors need only NumPy and Arrow. `more` marks the
+    last point kept of a round when others were left out behind it.
     """
     chosen = np.array(centres, dtype=float).reshape(-1, dims)
 
     def run(batches):
         import pyarrow as pa
 
-        best = None
+        leading, seen = {r: [] for r in rounds}, 0
         for rb in batches:
             n = rb.num_rows
             if n == 0:
                 continue
-            feats = rb.column(1)
-            x = feats.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, dims)
-            h = rb.column(2).to_numpy(zero_copy_only=False).astype(float)
+            x = rb.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, dims)
+            d2 = np.ones(n)
             if len(chosen):
                 diff = x[:, None, :] - chosen[None, :, :]
                 d2 = (diff * diff).sum(axis=2).min(axis=1)
-                ok = d2 > 0
-                score = np.full(n, np.inf)
-                score[ok] = -np.log((h[ok] + 0.5) / 4294967296.0) / d2[ok]
-            else:
-                ok = np.ones(n, dtype=bool)
-                score = h
-            if not ok.any():
+            new = np.flatnonzero(d2 > 0)
+            if not len(new):
                 continue
-            top = score[ok].min()
-            keys = rb.column(0).to_pylist()
-            tied = [i for i in np.flatnonzero(ok & (score == top))]
-            i = min(tied, key=lambda t: keys[t])
-            cand = (float(top), keys[i], x[i].tolist())
-            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-                best = cand
-        if best is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([best[0]], pa.float64()),
-                 pa.array([best[1]], pa.string() if key_is_text else pa.int64()),
-                 pa.array([best[2]], pa.list_(pa.float64()))], names=["o", "k", "x"])
+            seen += len(new)
+            keys = rb.column(0)
+            for j, r in enumerate(rounds):
+                draw = rb.column(2 + j).to_numpy(zero_copy_only=False).astype(float)[new]
+                if len(chosen):
+                    draw = -np.log((draw + 0.5) / 4294967296.0)
+                score = draw / d2[new]
+                last = np.partition(score, keep - 1)[keep - 1] if len(score) > keep else np.inf
+                found = [(float(score[i]), keys[int(new[i])].as_py(), float(draw[i]), x[new[i]].tolist())
+                         for i in np.flatnonzero(score <= last)]
+                leading[r] = sorted(leading[r] + found, key=lambda c: c[:2])[:keep]
+        rows = [(r, *c, seen > keep and i == keep - 1) for r in rounds for i, c in enumerate(leading[r])]
+        if rows:
+            types = [pa.int32(), pa.float64(), pa.string() if key_is_text else pa.int64(), pa.float64(),
+                     pa.list_(pa.float64()), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows), types)],
+                                             names=["r", "o", "k", "draw", "x", "more"])
 
     return run
 
 
+def _winner(candidates: list, chosen: list[list[float]]):
+    """The candidate that wins its round against all chosen centres, None if a point left out might beat it."""
+    if not candidates:
+        return None
+    d2 = np.ones(len(candidates))
+    if chosen:
+        diff = np.array([c["x"] for c in candidates])[:, None, :] - np.array(chosen)[None, :, :]
+        d2 = (diff * diff).sum(axis=2).min(axis=1)
+    scores = [(c["draw"] / d, c["k"], i) for i, (c, d) in enumerate(zip(candidates, d2.tolist())) if d > 0]
+    best = min(scores, default=None)
+    limit = min(((c["o"], c["k"]) for c in candidates if c["more"]), default=None)
+    if best is None or (limit is not None and best[:2] > limit):
+        return None
+    return candidates[best[2]]
+
+
 def seed(points: DataFrame, k: int, key: str, seed_text: str = "0", features: str = "features",
          existing: Centres | None = None) -> tuple[Centres, list]:
     """Add centres by seeded k-means++ until there are k or no point is new.
 
-    Round numbers continue from the existing centres. A round is one pass
-    over the (cached) points in which every task measures its points against
-    all chosen centres with NumPy and returns only its local winner; the
-    driver keeps the best of those few rows. Returns the centres (new ones
-    with count 0) and the keys of the chosen points.
+    Round numbers continue from the existing centres. Returns the centres (new
+    ones with count 0) and the keys of the chosen points.
     """
     centres = Centres(list(existing.slots), list(existing.counts), [list(v) for v in existing.vecs]) \
         if existing else Centres()
     keys = []
-    key_type = points.schema[key].dataType
-    key_is_text = isinstance(key_type, T.StringType)
+    key_is_text = isinstance(points.schema[key].dataType, T.StringType)
     key_col = F.col(key) if key_is_text else F.col(key).cast("bigint")
-    dims = None
-    while len(centres) < k:
-        r = len(centres) + 1
-        seed_r = seed_text if r == 1 else f"{seed_text}:{r}"
-        if dims is None:
-            dims = len(centres.vecs[0]) if centres.vecs else \
-                (points.select(F.size(features)).first() or [0])[0]
-            if not dims:
-                break
-        schema = f"o DOUBLE, k {'STRING' if key_is_text else 'BIGINT'}, x ARRAY<DOUBLE>"
-        cands = (points.select(key_col.alias("k"), F.col(features).alias("x"), row_hash(key, seed_r).alias("h"))
-                 .mapInArrow(_local_winner(centres.vecs if r > 1 else [], dims, key_is_text), schema).collect())
-        if not cands:
+    dims = len(centres.vecs[0]) if centres.vecs else (points.select(F.size(features)).first() or [0])[0]
+    keep = max(2, CANDIDATES // points.sparkSession.sparkContext.defaultParallelism)
+    schema = f"r INT, o DOUBLE, k {'STRING' if key_is_text else 'BIGINT'}, draw DOUBLE, x ARRAY<DOUBLE>, more BOOLEAN"
+    while dims and len(centres) < k:
+        first = len(centres) + 1
+        rounds = [1] if first == 1 else list(range(first, min(k, first + ROUNDS - 1) + 1))
+        draws = [row_hash(key, seed_text if r == 1 else f"{seed_text}:{r}").alias(f"h{r}") for r in rounds]
+        found = (points.select(key_col.alias("k"), F.col(features).alias("x"), *draws)
+                 .mapInArrow(_candidates(centres.vecs, dims, rounds, keep, key_is_text), schema).collect())
+        if not found:
             break
-        pick = min(cands, key=lambda c: (c["o"], c["k"]))
-        centres.slots.append(r - 1)
-        centres.counts.append(0)
-        centres.vecs.append(list(pick["x"]))
-        keys.append(pick["k"])
+        for r in rounds:
+            pick = _winner([c for c in found if c["r"] == r], centres.vecs)
+            if pick is None:
+                break
+            centres.slots.append(r - 1)
+            centres.counts.append(0)
+            centres.vecs.append(list(pick["x"]))
+            keys.append(pick["k"])
     return centres, keys
 
 
