@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from tideline.plans import streams
+from tideline import presets
+from tideline.plans import common, streams
 from tideline.sources import model_store as ms
+from tideline.streaming import scoring as sc
+from tideline.streaming import training as tr
 
 
 def _rows(df):
@@ -28,6 +31,46 @@ def test_scoring_writes_each_record_once(spark, sf0001):
     assert _rows(once) == _rows(again)
 
 
+def _split_feed(spark, source, target, feed, parts=3):
+    """A copy of the tables in which `feed` comes in several files, in order of arrival."""
+    for table in ("vocab_entries", "model_store"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{target}/{table}.parquet")
+    rows = sorted(spark.read.parquet(f"{source}/{feed}.parquet").collect(), key=lambda r: r["received_at"])
+    size = -(-len(rows) // parts)
+    for i in range(parts):
+        spark.createDataFrame(rows[i * size:(i + 1) * size], presets.FEED_SCHEMA).coalesce(1) \
+            .write.parquet(f"{target}/{feed}_{i}.parquet")
+    return str(target)
+
+
+def test_feed_in_several_files_is_scored_once_and_kept_current(spark, sf0001, tmp_path):
+    folder = _split_feed(spark, sf0001, tmp_path / "split", "score_feed")
+    assert _rows(streams.stream_score_resume(spark, folder)) == _rows(streams.stream_score(spark, sf0001))
+    want = _rows(streams.prediction_upsert(spark, sf0001))
+    for every in (2, 100):
+        sink = sc.UpsertSink(ms.ModelStore(spark, base=common.model_table(spark, folder)),
+                             str(tmp_path / f"upsert-{every}"), common.vocab(spark, folder), compact_every=every)
+        assert tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, str(tmp_path / f"c-{every}"))
+        got = sink.table(spark).select("id", "line_id", "received_at", "pos", "nb", "sgd", "pac", "mbk")
+        assert _rows(got) == want
+
+
+def test_timed_runs_resume_where_they_stopped(spark, sf0001, tmp_path):
+    lines = [value for _, _, value in _labelled_lines(4)]
+    for i, part in enumerate((lines[:2], lines[2:])):
+        spark.createDataFrame([(v,) for v in part], "value STRING").coalesce(1).write.text(str(tmp_path / "text" / str(i)))
+    sink = streams.training_sink(spark, sf0001, str(tmp_path / "run"))
+
+    def run(timeout):
+        stream = tr.read_text_stream(spark, str(tmp_path / "text" / "*"))
+        return tr.run_timed(stream, sink, str(tmp_path / "checkpoint"), interval=0.1, timeout=timeout)
+
+    assert not run(0) and sink.learned == 0
+    assert run(100) and run(100)
+    log = sorted(tuple(r)[:4] for r in tr.log_table(spark, sink).collect())
+    assert log == [(0, 2, 40, 0), (1, 2, 40, 0)] and sink.learned == 2
+
+
 def test_scoring_needs_a_committed_version(spark):
     empty = spark.createDataFrame([], ms.TABLE_SCHEMA)
     try:
