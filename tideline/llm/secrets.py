@@ -96,10 +96,10 @@ class SecretScanner:
             spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
         return spans + [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)]
 
-    def random_strings(self, text: str) -> list[tuple[int, int, int]]:
-        """Candidates in which a window of some class reaches its threshold and that aren't allowed."""
+    def random_strings(self, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
+        """Candidates from `start` to `end` with a window that reaches the threshold of its class and isn't allowed."""
         spans = []
-        for m in CANDIDATE.finditer(text):
+        for m in CANDIDATE.finditer(text, start, end):
             if self._allow.fullmatch(m[0]):
                 continue
             if any(e >= c.threshold for c in self.classes for run in c.run.finditer(m[0])
@@ -108,12 +108,13 @@ class SecretScanner:
         return spans
 
     def scan(self, text: str) -> list[tuple[int, int, int]]:
-        """All spans, by start and then kind; a random string that a fixed form already covers isn't repeated."""
+        """All spans, by start and then kind; random strings are looked for in what the fixed forms leave uncovered."""
         fixed = self.fixed_forms(text)
-        covered = sorted((start, end) for start, _, end in fixed)
-        extra = [s for s in self.random_strings(text)
-                 if not any(start < s[2] and s[0] < end for start, end in covered)]
-        return sorted(fixed + extra)
+        extra, at = [], 0
+        for start, _, end in sorted(fixed):
+            extra += self.random_strings(text, at, max(at, start))
+            at = max(at, end)
+        return sorted(fixed + extra + self.random_strings(text, at, len(text)))
 
 
 SPANS = "ARRAY<STRUCT<start: INT, kind: STRING, end: INT>>"
