@@ -4,12 +4,13 @@ The fixed forms are regular expressions. Beyond them, candidate strings are cut
 into runs of one character class, and a window slides over each run. Its
 Shannon entropy is kept up by counts: one character enters, one leaves. A
 candidate is reported where a window reaches the threshold of its class, unless
-the allow-list knows it as harmless.
+the allow-list knows the parts that hold the window as harmless.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import log2
@@ -50,13 +51,18 @@ CLASSES = (
     CharacterClass("base64", re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{24,}"), 24, 4.0),
 )
 
-# Candidates that look random and are no secrets: UUIDs, and names or numbers of published things.
-ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i:sha(1|256|384|512)-).*",
-    r"[0-9]+",
-    r"(?i:.*(example|placeholder|dummy|xxxx).*)",
-)
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+
+# Published digests, in hex or base64, each as long as its kind is.
+DIGEST = "(?i:sha)(?:" + "|".join(
+    f"{name}-(?:[0-9a-fA-F]{{{bits // 4}}}|[A-Za-z0-9+/_-]{{{-(-bits // 6)}}}={{0,2}})"
+    for name, bits in ((1, 160), (256, 256), (384, 384), (512, 512))) + ")"
+
+# What separators cut a candidate into; UUIDs and digests stay whole.
+PART = re.compile(f"(?:{UUID}|{DIGEST})(?![A-Za-z0-9+])|[A-Za-z0-9+]+")
+
+# Parts that look random and are no secrets: UUIDs, and names or numbers of published things.
+ALLOWED = (UUID, DIGEST, r"[0-9]+", r"(?i:.*(example|placeholder|dummy|xxxx).*)")
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:
@@ -100,13 +106,25 @@ class SecretScanner:
         """Candidates from `start` to `end` with a window that reaches the threshold of its class and isn't allowed."""
         spans = []
         for m in CANDIDATE.finditer(text, start, end):
-            if self._allow.fullmatch(m[0]):
-                continue
-            if any(e >= c.threshold for c in self.classes for run in c.run.finditer(m[0])
-                   for e in window_entropies(run[0], c.window)):
+            windows = ((run.start() + i, run.start() + i + c.window) for c in self.classes
+                       for run in c.run.finditer(m[0])
+                       for i, e in enumerate(window_entropies(run[0], c.window)) if e >= c.threshold)
+            if not self.all_allowed(m[0], windows):
                 spans.append((m.start(), 3, m.end()))
         return spans
 
+    def all_allowed(self, text: str, windows: Iterator[tuple[int, int]]) -> bool:
+        """Whether the allow-list knows, for each window, the parts of `text` from its first to its last character."""
+        parts, last = [], None
+        for start, end in windows:
+            parts = parts or [p.span() for p in PART.finditer(text)]
+            first = bisect_right(parts, start, key=lambda p: p[1])
+            final = bisect_left(parts, end, key=lambda p: p[0])
+            if (first, final) != last and not self._allow.fullmatch(text, parts[first][0], parts[final - 1][1]):
+                return False
+            last = first, final
+        return True
+
     def scan(self, text: str) -> list[tuple[int, int, int]]:
         """All spans, by start and then kind; random strings are looked for in what the fixed forms leave uncovered."""
         fixed = self.fixed_forms(text)
