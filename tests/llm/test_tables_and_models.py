@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tideline.llm import ball_tree, mixing, multi_index, quality, toxicity
 
 
@@ -100,6 +101,26 @@ def test_targets_fill_up_and_are_met(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def words_by_source(docs):
+    """Words of every source in a table of documents."""
+    words = {}
+    for r in docs.select("source", "text").collect():
+        words[r.source] = words.get(r.source, 0) + len(r.text.split())
+    return words
+
+
+def test_very_long_documents_are_mixed_by_their_share(spark):
+    # Made-up documents: in each of 300 sources of equal size, one holds four fifths of the words.
+    sizes = [800, *[10] * 20]
+    rows = [(100 * s + i, "w " * n, "en", f"s{s:03}", 2 * n) for s in range(300) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    words = words_by_source(corpus_pipeline.mix(spark, docs, ""))
+    for place, weight in enumerate((5, 2, 1)):
+        got = sum(words.get(f"s{s:03}", 0) for s in range(place, 300, 3))
+        want = 300 * 1000 * weight / 8
+        assert abs(got - want) <= 0.2 * want, (weight, got, want)
+
+
 def test_quotas_equal_handing_out_blocks_one_by_one(spark):
     draw = random.Random(11)
     rows = [(s, f"s{i}", 10 ** 6, float(draw.randint(1, 4000))) for s in range(6) for i in range(9)]
