@@ -121,6 +121,20 @@ def test_very_long_documents_are_mixed_by_their_share(spark):
         assert abs(got - want) <= 0.2 * want, (weight, got, want)
 
 
+def test_documents_without_an_id_or_with_a_shared_one_are_mixed(spark):
+    # Made-up documents: half have no id, the others share theirs with a document of another source.
+    rows = [(None if i % 2 else i // 12, f"{i // 6} " * 20, "en", "abc"[i % 3], 0) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    words = words_by_source(mixed)
+    for source, weight in (("a", 5), ("b", 2), ("c", 1)):
+        want = 6000 * 20 * weight / 8
+        assert abs(words[source] - want) <= 0.01 * want, (source, words[source], want)
+    assert 0.4 < mixed.where("doc_id IS NULL").count() / mixed.count() < 0.6
+    again = corpus_pipeline.mix(spark, docs.repartition(5, "text"), "")
+    assert sorted(map(str, again.collect())) == sorted(map(str, mixed.collect()))
+
+
 def test_quotas_equal_handing_out_blocks_one_by_one(spark):
     draw = random.Random(11)
     rows = [(s, f"s{i}", 10 ** 6, float(draw.randint(1, 4000))) for s in range(6) for i in range(9)]

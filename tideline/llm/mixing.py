@@ -77,18 +77,24 @@ def shard_quotas(claims: DataFrame, repeats: int = 3, block: int = BLOCK_WORDS)
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, seed: int = 0) -> DataFrame:
+                weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, seed: int = 0,
+                row: str | None = None) -> DataFrame:
     """key, size, source_size, target and taken of every row: how many of its words the mix takes, repeats counted.
 
     A null text has size 0, a null source is a source of its own and comes last.
     Repeated rows count each. No document is taken more than `repeats` times, and
-    the same rows and seed always give the same result.
+    the same rows and seed always give the same result. Rows without a key are
+    dealt by their text. `row` names a column to carry along, which tells rows apart
+    that share a key and has no part in the choice.
     """
+    carried = [docs[row].alias("row")] if row else []
     sized = saved(docs.select(docs[key].alias("key"), docs[source].cast("string").alias("source"),
                               F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("bigint")
-                              .alias("size")), "sizes")
+                              .alias("size"), F.xxhash64(docs[text]).alias("content"), *carried), "sizes")
     shards = sized.count() // SHARD_DOCUMENTS + 1
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(shards)))
+    # A null adds nothing to a hash.
+    spread = F.when(F.col("key").isNull(), F.col("content"))
+    dealt = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key", spread), F.lit(shards)))
     cells = saved(dealt.groupBy("shard", "source").agg(F.sum("size").alias("words")), "cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, repeats)
     targets = targets.withColumnRenamed("source", "of")
@@ -103,7 +109,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         .select(F.col("shard").alias("s"), F.col("source").alias("of"), "words", "source_size", "target",
                 (F.coalesce("quota", F.lit(0)) * BLOCK_WORDS).cast("bigint").alias("take")), "quotas")
     # Seeded order of a source's documents in a shard; each is taken from where the ones before it end.
-    seeded = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "key"), "key", "size")
+    seeded = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "key", spread), "key", "size",
+                                                            "content")
     start = F.coalesce(F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rounds = F.coalesce(F.expr("try_divide(take, words)").cast("bigint"), F.lit(0))
     rest = F.col("take") - rounds * F.col("words")
@@ -111,4 +118,4 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
             .join(taking, (F.col("shard") == F.col("s")) & F.col("source").eqNullSafe(F.col("of")))
             .select(F.col("key").alias(key), "size", "source_size", "target",
                     (rounds * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("start"))))
-                    .cast("bigint").alias("taken")))
+                    .cast("bigint").alias("taken"), *([F.col("row").alias(row)] if row else [])))
