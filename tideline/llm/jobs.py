@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.llm import (ball_tree, bpe, chat, mixing, multi_index, packing, quality, secrets, simhash, toxicity)
+from tideline.llm import (ball_tree, bpe, chat, licenses, mixing, multi_index, packing, quality, secrets, simhash,
+                          toxicity)
 from tideline.sources.tables import read_table
 
 # One byte-level BPE vocabulary, as a tokenizers file and as a rank file.
@@ -76,3 +77,8 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = quality.score_quality(docs, quality.fit_quality(docs, read_table(spark, folder, "labels")))
     return scored.withColumn("keep", scored["score"] >= 0.5)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licenses that every document names or quotes."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
