@@ -136,3 +136,31 @@ def test_only_one_json_object_is_an_envelope(spark):
     assert {r["value"]: r["keys"] for r in got} == values
     mixed = next(r for r in got if '"a":5' in r["value"])
     assert mixed["names"] == [None, "ASSAULT"]
+
+
+def test_quoted_numbers_are_text(spark):
+    # A made-up envelope: bare NaN is a number, quoted ones are not, and text fields keep theirs.
+    line = ('{"0":{"feature7":NaN,"feature8":"NaN"},"1":{"feature7":"-Infinity","feature8" : "INF"},'
+            '"2":{"feature4":"NaN","feature7":"1.5","feature8":2}}')
+    lines = spark.createDataFrame([(1, line)], "line_id BIGINT, value STRING")
+    got = fd.labelled_records(lines).orderBy("pos").collect()
+    assert got[0].x != got[0].x and got[0].y is None
+    assert (got[1].x, got[1].y) == (None, None)
+    assert (got[2].district, got[2].x, got[2].y) == ("NaN", None, 2.0)
+
+
+def test_reading_the_commit_log_does_not_grow(spark, tmp_path, monkeypatch):
+    from tideline.sources import commit_log
+
+    monkeypatch.setattr(commit_log, "PART", 3)
+    log = commit_log.CommitLog(spark, str(tmp_path / "commits"))
+    assert log.rows() is None
+    for version in range(1, 18):
+        log.add(version, f"meta {version}", epoch=version // 2, batch_id=version)
+        fresh = commit_log.CommitLog(spark, str(tmp_path / "commits"))
+        assert len(fresh.rows().inputFiles()) <= 4
+    assert sorted((r.version, r.epoch, r.batch_id) for r in fresh.rows().collect()) == [(v, v // 2, v) for v in range(1, 18)]
+    assert fresh.part == 5 and (fresh.meta(2), fresh.meta(17)) == ("meta 2", "meta 17")
+    # A summary that was not finished doesn't count.
+    (tmp_path / "commits" / "part-6" / "summary").mkdir(parents=True)
+    assert commit_log.CommitLog(spark, str(tmp_path / "commits")).rows().count() == 17

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tideline import presets
 from tideline.functions.hashing import is_held_out, row_hash
 from tideline.operators import kmeans, linear, metrics
 from tideline.operators import naive_bayes as nbm
@@ -187,3 +188,34 @@ def test_merge_all_equals_one_fit(spark):
     for s in one:
         assert one[s]["n"] == many[s]["n"]
         assert np.allclose(one[s]["vec"], many[s]["vec"]) and np.allclose(one[s]["m2"], many[s]["m2"])
+
+
+def test_many_shards_in_few_tasks_equal_plain_loops(spark):
+    draw = np.random.default_rng(5)
+    shards, dims, classes = 90, 3, 4
+    rows = [(i, int(draw.integers(classes)), int(h), int(h) // 100 % shards, draw.normal(size=dims).tolist())
+            for i, h in enumerate(draw.integers(0, 1 << 32, 4000))]
+    rows[7] = (*rows[7][:4], [0.0] * dims)
+    df = spark.createDataFrame(rows, "key BIGINT, label INT, h BIGINT, shard BIGINT, features ARRAY<DOUBLE>")
+    start = {m: LinearModel(draw.normal(size=(classes, dims)), draw.normal(size=classes), 5, list(range(classes)))
+             for m in ("sgd", "pac")}
+    hyper = presets.Hyper.as_dict()
+    got = {(r.model, r.shard, r.slot): r for r in linear.shard_states(df, start, dims, shards, "key").collect()}
+    assert len(got) == 2 * shards * classes
+    for shard in range(shards):
+        own = sorted((h, key, label, x) for key, label, h, s, x in rows if s == shard)
+        for c in range(classes):
+            for m in start:
+                w, b = start[m].weights[c].copy(), start[m].bias[c]
+                for t, (_, _, label, x) in enumerate(own):
+                    x, y = np.array(x), 1.0 if label == c else -1.0
+                    margin = y * (w @ x + b)
+                    if m == "sgd":
+                        eta = 1 / (hyper["alpha"] * (hyper["sgd_t0"] + 5 + t))
+                        w *= 1 - eta * hyper["alpha"]
+                        step = eta * y if margin <= 1 else 0.0
+                    else:
+                        step = min(hyper["pa_c"], max(0.0, 1 - margin) / (x @ x)) * y if x @ x > 0 else 0.0
+                    w, b = w + step * x, b + step
+                r = got[m, shard, c]
+                assert r.rows == len(own) and np.allclose([*r.vec, r.bias], [*w, b], rtol=1e-9, atol=1e-9)

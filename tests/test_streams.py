@@ -32,14 +32,14 @@ def test_scoring_writes_each_record_once(spark, sf0001):
 
 
 def _split_feed(spark, source, target, feed, parts=3):
-    """A copy of the tables in which `feed` comes in several files, in order of arrival."""
+    """A copy of the tables in which `feed` is a folder of several files, in order of arrival."""
     for table in ("vocab_entries", "model_store"):
         spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{target}/{table}.parquet")
     rows = sorted(spark.read.parquet(f"{source}/{feed}.parquet").collect(), key=lambda r: r["received_at"])
     size = -(-len(rows) // parts)
     for i in range(parts):
         spark.createDataFrame(rows[i * size:(i + 1) * size], presets.FEED_SCHEMA).coalesce(1) \
-            .write.parquet(f"{target}/{feed}_{i}.parquet")
+            .write.mode("append").parquet(f"{target}/{feed}.parquet")
     return str(target)
 
 
@@ -165,9 +165,9 @@ def test_lines_in_any_files_train_the_same_model(spark, sf0001, tmp_path):
     logs, counts = {}, {}
     for name, files in deliveries.items():
         folder = tmp_path / name
-        for i, part in enumerate(files):
-            target = folder / ("train_feed.parquet" if name == "one" else f"train_feed_{i}.parquet")
-            spark.createDataFrame(part, presets.FEED_SCHEMA).coalesce(1).write.parquet(str(target))
+        for part in files:
+            (spark.createDataFrame(part, presets.FEED_SCHEMA).coalesce(1).write.mode("append")
+             .parquet(str(folder / "train_feed.parquet")))
         spark.read.parquet(f"{sf0001}/vocab_entries.parquet").write.parquet(str(folder / "vocab_entries.parquet"))
         sink = streams.training_sink(spark, str(folder), str(tmp_path / f"{name}-run"))
         assert tr.run_to_end(tr.read_feed_stream(spark, str(folder), "train_feed"), sink, str(tmp_path / f"{name}-c"))
@@ -197,3 +197,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got[0] == got[1] == got[2]
     assert got[0][0][1] - got[0][0][0] == 1200
+
+
+def test_only_the_named_feed_is_read(spark, tmp_path):
+    for name, count in {"train_feed": 3, "train_feed_archive": 2}.items():
+        spark.createDataFrame(_labelled_lines(count), presets.FEED_SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert streams.stream_lines(spark, str(tmp_path)).count() == 3
+
+
+def test_seen_lines_are_remembered_across_restarts(spark, tmp_path):
+    import datetime
+
+    at = datetime.datetime(2026, 3, 2)
+    minute = datetime.timedelta(minutes=1)
+    # Made-up deliveries: repeats within a file, in a later one, and after a restart.
+    files = [[(1, at + minute, "late"), (1, at, "early"), (2, at, "b")], [(2, at - minute, "b again"), (3, at, "c")],
+             [(1, at, "early"), (3, at, "c"), (4, at, None)]]
+    got = []
+
+    def sink(df, epoch):
+        got.extend((epoch, *r) for r in df.collect())
+
+    for rows in files:
+        (spark.createDataFrame(rows, presets.FEED_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(str(tmp_path / "train_feed.parquet")))
+        assert tr.run_to_end(tr.read_feed_stream(spark, str(tmp_path), "train_feed"), sink, str(tmp_path / "c"))
+    assert sorted(got, key=lambda r: r[1]) == [(0, 1, at, "early"), (0, 2, at, "b"), (1, 3, at, "c"), (2, 4, at, None)]

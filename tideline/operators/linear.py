@@ -6,9 +6,10 @@ mixing (McDonald, Hall and Mann 2010): each row goes to shard
 order from the stored start state, and the shard results are averaged per
 class, weighted by shard size. `S` is a model parameter, not the partition
 count, so results do not depend on the cluster; `S = 1` is the plain
-sequential algorithm. One shuffle (`repartition` by shard, then a sort within
-partitions) feeds both models, and the Arrow batches are streamed through the
-update loop, so a shard never has to fit in memory at once.
+sequential algorithm. One shuffle deals whole shards evenly to the tasks and
+feeds both models. A task reads the rows of all its shards in `(h, key)` order
+and advances the shards in lockstep: one NumPy step takes the next row of each.
+Arrow batches are streamed through, so a shard never has to fit in memory.
 
 SGD (Bottou 2012), t = steps already taken:
     eta = 1 / (alpha * (t0 + t)); w = w * (1 - eta * alpha);
@@ -19,9 +20,11 @@ PA-I (Crammer et al. 2006), skipping rows with x.x = 0:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,79 +61,93 @@ class LinearModel:
                 for slot, w, b in zip(self.slots, self.weights.tolist(), self.bias.tolist())]
 
 
+class Shards:
+    """The states of one model in all shards of a task, advanced one row per shard at a time."""
+
+    def __init__(self, start: LinearModel):
+        self.start, self.slots = start, np.asarray(start.slots)
+        self.weights = np.empty((0, *start.weights.shape))
+        self.bias = np.empty((0, len(start.bias)))
+        self.steps = np.empty(0, np.int64)
+
+    def add(self, count: int) -> None:
+        """`count` more shards at the start state."""
+        self.weights = np.concatenate([self.weights, np.repeat(self.start.weights[None], count, 0)])
+        self.bias = np.concatenate([self.bias, np.repeat(self.start.bias[None], count, 0)])
+        self.steps = np.concatenate([self.steps, np.full(count, self.start.steps)])
+
+    def signs_and_margins(self, at: np.ndarray, x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        signs = np.where(self.slots == labels[:, None], 1.0, -1.0)
+        return signs, signs * ((self.weights[at] @ x[:, :, None])[:, :, 0] + self.bias[at])
+
+    def move(self, at: np.ndarray, x: np.ndarray, by: np.ndarray) -> None:
+        self.weights[at] += by[:, :, None] * x[:, None, :]
+        self.bias[at] += by
+        self.steps[at] += 1
+
+
+def _sgd_step(shards: Shards, at: np.ndarray, x: np.ndarray, labels: np.ndarray, hyper: dict) -> None:
+    """One SGD step of the shards `at`, which are distinct, with one row each."""
+    eta = (1.0 / (hyper["alpha"] * (hyper["sgd_t0"] + shards.steps[at])))[:, None]
+    signs, margins = shards.signs_and_margins(at, x, labels)
+    shards.weights[at] *= (1.0 - eta * hyper["alpha"])[:, :, None]
+    shards.move(at, x, np.where(margins <= 1.0, eta * signs, 0.0))
+
+
+def _pac_step(shards: Shards, at: np.ndarray, x: np.ndarray, labels: np.ndarray, hyper: dict) -> None:
+    """One passive-aggressive step of the shards `at`; a row of zeros changes nothing."""
+    square = (x * x).sum(1)[:, None]
+    signs, margins = shards.signs_and_margins(at, x, labels)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tau = np.minimum(hyper["pa_c"], np.maximum(0.0, 1.0 - margins) / square)
+    shards.move(at, x, np.where(square > 0.0, tau * signs, 0.0))
+
+
+STEPS = {"sgd": _sgd_step, "pac": _pac_step}
+
+
+def turns(shards: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in groups: the first row of every shard, then the second of every shard that has one, and so on."""
+    order = np.argsort(shards, kind="stable")
+    first = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    turn = np.empty(len(shards), np.int64)
+    turn[order] = np.arange(len(shards)) - np.repeat(first, np.diff(np.r_[first, len(shards)]))
+    by_turn = np.argsort(turn, kind="stable")
+    return np.split(by_turn, np.flatnonzero(np.diff(turn[by_turn])) + 1)
+
+
 def _shard_runner(start: dict[str, LinearModel], dims: int, hyper: dict, models: tuple[str, ...]):
     """The per-partition update loop shipped to the executors."""
-    alpha, t0, c_cap = hyper["alpha"], hyper["sgd_t0"], hyper["pa_c"]
-    starts = {m: (start[m].weights.copy(), start[m].bias.copy(), start[m].steps, np.asarray(start[m].slots))
-              for m in models}
-
-    def run(batches):
-        import pyarrow as pa
-
-        shard = None
-        state = {}
-        count = 0
-
-        def reset():
-            return {m: [w.copy(), b.copy(), t] for m, (w, b, t, _) in starts.items()}
-
-        def flush():
-            names, shards, slots, counts, vecs, biases = [], [], [], [], [], []
-            for m in models:
-                w, b, _ = state[m]
-                for i, slot in enumerate(starts[m][3].tolist()):
-                    names.append(m)
-                    shards.append(shard)
-                    slots.append(slot)
-                    counts.append(count)
-                    vecs.append(w[i].tolist())
-                    biases.append(float(b[i]))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(shards, pa.int32()), pa.array(slots, pa.int32()),
-                 pa.array(counts, pa.int64()), pa.array(vecs, pa.list_(pa.float64())),
-                 pa.array(biases, pa.float64())],
-                names=["model", "shard", "slot", "rows", "vec", "bias"])
-
-        for rb in batches:
-            if rb.num_rows == 0:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = {m: Shards(start[m]) for m in models}
+        place = np.empty(0, np.int64)  # where the state of each shard is
+        known, counts = [], np.empty(0, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            shards_np = rb.column(rb.schema.get_field_index("shard")).to_numpy(zero_copy_only=False)
-            labels = rb.column(rb.schema.get_field_index("label")).to_numpy(zero_copy_only=False)
-            feats = rb.column(rb.schema.get_field_index("features")).flatten().to_numpy(
-                zero_copy_only=False).astype(float).reshape(-1, dims)
-            for i in range(rb.num_rows):
-                if shard is None or shards_np[i] != shard:
-                    if shard is not None:
-                        yield flush()
-                    shard = int(shards_np[i])
-                    state = reset()
-                    count = 0
-                x = feats[i]
-                lab = int(labels[i])
-                if "sgd" in state:
-                    w, b, t = state["sgd"]
-                    y = np.where(starts["sgd"][3] == lab, 1.0, -1.0)
-                    eta = 1.0 / (alpha * (t0 + t))
-                    margin = y * (w @ x + b)
-                    w *= 1.0 - eta * alpha
-                    g = np.where(margin <= 1.0, eta * y, 0.0)
-                    w += np.outer(g, x)
-                    b += g
-                    state["sgd"][2] = t + 1
-                if "pac" in state:
-                    w, b, t = state["pac"]
-                    xx = float(x @ x)
-                    if xx > 0.0:
-                        y = np.where(starts["pac"][3] == lab, 1.0, -1.0)
-                        margin = y * (w @ x + b)
-                        tau = np.minimum(c_cap, np.maximum(0.0, 1.0 - margin) / xx)
-                        g = tau * y
-                        w += np.outer(g, x)
-                        b += g
-                    state["pac"][2] = t + 1
-                count += 1
-        if shard is not None:
-            yield flush()
+            shards, labels = (batch.column(c).to_numpy() for c in ("shard", "label"))
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
+            new = np.setdiff1d(shards, known)
+            if len(new):
+                place = np.concatenate([place, np.full(max(int(new.max()) + 1 - len(place), 0), -1)])
+                place[new] = len(known) + np.arange(len(new))
+                known += new.tolist()
+                counts = np.concatenate([counts, np.zeros(len(new), np.int64)])
+                for state in states.values():
+                    state.add(len(new))
+            at = place[shards]
+            counts += np.bincount(at, minlength=len(known))
+            for rows in turns(shards):
+                for m, state in states.items():
+                    STEPS[m](state, at[rows], x[rows], labels[rows], hyper)
+        for i, shard in enumerate(known):
+            for m, state in states.items():
+                size = len(state.slots)
+                yield pa.record_batch({
+                    "model": pa.array([m] * size), "shard": pa.array([shard] * size, pa.int32()),
+                    "slot": pa.array(state.slots, pa.int32()), "rows": pa.array([counts[i]] * size, pa.int64()),
+                    "vec": pa.array(state.weights[i].tolist(), pa.list_(pa.float64())), "bias": pa.array(state.bias[i])})
 
     return run
 
@@ -140,10 +157,12 @@ def shard_states(rows: DataFrame, start: dict[str, LinearModel], dims: int, shar
                  models: tuple[str, ...] = LINEAR_MODELS) -> DataFrame:
     """Per-shard results of the online pass; rows need label, features, h, shard and the key."""
     hyper = hyper or Hyper.as_dict()
+    # A few tasks per core even out their run times; a task with many shards takes larger steps.
+    tasks = min(shards, 2 * rows.sparkSession.sparkContext.defaultParallelism)
     prepared = (rows.select("shard", "h", order_key, F.col("label").cast("int").alias("label"), "features")
-                .repartition(shards, "shard")
-                .sortWithinPartitions("shard", "h", order_key)
-                .select("shard", "label", "features"))
+                .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+                .sortWithinPartitions("h", order_key)
+                .select(F.col("shard").cast("int").alias("shard"), "label", "features"))
     return prepared.mapInArrow(_shard_runner(start, dims, hyper, models), SHARD_OUTPUT)
 
 

@@ -221,11 +221,11 @@ def naive_bayes_holdout(rows: DataFrame, dims: int, key: str) -> DataFrame:
         key, "label", F.col("nb").alias("pred"))
 
 
-def linear_shard_sweep(spark: SparkSession, folder: str, shards=(1, 4, 16, 64)) -> DataFrame:
+def linear_shard_sweep(spark: SparkSession, folder: str, shards=(4, 16, 64, 256)) -> DataFrame:
     """Holdout accuracy of SGD and passive-aggressive trained with different shard counts.
 
-    Parameter mixing trades accuracy for parallelism: S = 1 is the exact
-    sequential pass, larger S runs more shards side by side and averages them.
+    Parameter mixing trades accuracy for parallelism: more shards run side by
+    side, and each learns from fewer rows before they are averaged.
     """
     voc = common.vocab(spark, folder)
     rows = _train_rows(spark, folder, voc).persist()

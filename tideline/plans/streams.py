@@ -1,6 +1,6 @@
 """Streaming jobs over the feeds, each run to the end of its input.
 
-Every run gets a fresh folder for its checkpoint, ledger, model versions and
+Every run gets a fresh folder for its checkpoint, model versions and
 outputs, and returns the table it wrote, read back.
 """
 

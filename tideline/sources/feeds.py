@@ -30,12 +30,22 @@ def dedup_lines(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"))
 
 
+def _numbers_unquoted(value: Column, record: T.StructType) -> Column:
+    """`value` with null for quoted NaN and infinity in number fields, which the JSON parser would take for numbers."""
+    names = "|".join(f.name for f in record.fields if isinstance(f.dataType, T.DoubleType))
+    if not names:
+        return value
+    quoted = rf'("(?:{names})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+    maybe = value.contains('NaN"') | value.contains('INF"') | value.contains('Infinity"')
+    return F.when(maybe, F.regexp_replace(value, quoted, "$1null")).otherwise(value)
+
+
 def envelope(value, record: T.StructType) -> Column:
     """The envelope as MAP<STRING, record>, null when it is not exactly one JSON object.
 
     A value that is no record gives a null record under its key.
     """
-    value = F.col(value) if isinstance(value, str) else value
+    value = _numbers_unquoted(F.col(value) if isinstance(value, str) else value, record)
     # Inside brackets, whatever follows the object is an error or a second element instead of being ignored.
     listed = F.concat(F.lit("["), value, F.lit("]"))
     typed = F.from_json(listed, T.ArrayType(T.MapType(T.StringType(), record)))

@@ -4,12 +4,12 @@ All four learners share one row layout, one row per model slot:
 `model, slot, n, vec, m2, bias`. A store folder holds
 
     versions/version=N/   the rows of version N (Parquet)
-    commits/version=N/    one row: committed_at and the version's feature order,
-                          vocabularies and hyperparameters as JSON, written last (Parquet)
+    commits/              the commit log (`sources/commit_log.py`)
 
-A version becomes visible only when its commit row exists, and the commit row
-is a single file written after the data job has finished, so a reader sees
-either no version N or all of it. A store can sit on top of a read-only base
+A version becomes visible only when the log has a row for it: its commit time and
+its feature order, vocabularies and hyperparameters as JSON. That row is a single
+file written after the data job has finished, so a reader sees either no version N
+or all of it. One job at a time may commit to a store. A store can sit on top of a read-only base
 table of older versions that carries its own `committed_at` column. Versions
 are never modified once committed.
 """
@@ -26,6 +26,7 @@ from tideline import presets
 from tideline.operators.kmeans import Centres
 from tideline.operators.linear import LinearModel
 from tideline.operators.naive_bayes import NaiveBayesModel
+from tideline.sources.commit_log import CommitLog
 
 ROW_COLUMNS = ["version", "model", "slot", "n", "vec", "m2", "bias"]
 TABLE_SCHEMA = ("version BIGINT, model STRING, slot INT, n BIGINT, vec ARRAY<DOUBLE>, "
@@ -79,12 +80,24 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.base = conform(base) if base is not None else None
+        self.log = CommitLog(spark, f"{self.root}/commits") if root else None
+        self._base_top: tuple[int | None, int | None] | None = None
 
-    def _read(self, sub: str) -> DataFrame | None:
+    def _base_versions(self) -> tuple[int | None, int | None]:
+        """Newest committed and highest version of the base table, which never changes."""
+        if self._base_top is None:
+            self._base_top = (None, None) if self.base is None else \
+                (newest_committed(self.base), self.base.agg(F.max("version")).first()[0])
+        return self._base_top
+
+    def _commits(self) -> DataFrame | None:
+        return None if self.log is None else self.log.rows()
+
+    def _data(self) -> DataFrame | None:
         if self.root is None:
             return None
         try:
-            return self.spark.read.parquet(f"{self.root}/{sub}")
+            return self.spark.read.parquet(f"{self.root}/versions")
         except AnalysisException as exc:
             if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -93,11 +106,10 @@ class ModelStore:
     def table(self) -> DataFrame:
         """Every stored row with its version and commit time (null when uncommitted)."""
         parts = [] if self.base is None else [self.base]
-        data, commits = self._read("versions"), self._read("commits")
+        data, commits = self._data(), self._commits()
         if data is not None:
             if commits is not None:
-                c = commits.select(F.col("version").cast("bigint"), "committed_at") \
-                    .groupBy("version").agg(F.max("committed_at").alias("committed_at"))
+                c = commits.groupBy("version").agg(F.max("committed_at").alias("committed_at"))
                 data = data.withColumn("version", F.col("version").cast("bigint")).join(c, "version", "left")
             else:
                 data = data.withColumn("committed_at", F.lit(None).cast("timestamp_ntz"))
@@ -110,23 +122,28 @@ class ModelStore:
         return out
 
     def newest_committed(self, below: int | None = None) -> int | None:
-        return newest_committed(self.table(), below)
+        """Highest committed version, optionally below a bound."""
+        known = [self._base_versions()[0] if below is None or self.base is None else newest_committed(self.base, below)]
+        commits = self._commits()
+        if commits is not None:
+            known.append(newest_committed(commits, below))
+        return max((v for v in known if v is not None), default=None)
 
     def newest_before(self, epoch: int) -> int | None:
         """Newest version that was committed before the micro-batch `epoch`, also when that is replayed."""
-        known = [] if self.base is None else [newest_committed(self.base)]
-        commits = self._read("commits")
+        known = [self._base_versions()[0]]
+        commits = self._commits()
         if commits is not None:
-            of = F.get_json_object("meta", "$.epoch").cast("bigint")
-            known.append(commits.where(of.isNull() | (of < epoch)).agg(F.max("version").cast("bigint")).first()[0])
+            before = F.col("epoch").isNull() | (F.col("epoch") < epoch)
+            known.append(newest_committed(commits.where(before)))
         return max((v for v in known if v is not None), default=None)
 
     def next_to_commit(self) -> int:
         """One above every committed version and all of the base table; an unfinished version here is written again."""
-        known = [0] if self.base is None else [0, self.base.agg(F.max("version")).first()[0]]
-        commits = self._read("commits")
+        known = [0, self._base_versions()[1]]
+        commits = self._commits()
         if commits is not None:
-            known.append(commits.agg(F.max("version").cast("bigint")).first()[0])
+            known.append(newest_committed(commits))
         return max(v for v in known if v is not None) + 1
 
     def next_version(self) -> int:
@@ -135,25 +152,19 @@ class ModelStore:
         return 1 if top is None else int(top) + 1
 
     def rows(self, version: int) -> DataFrame:
-        return version_rows(self.table(), version)
+        """Rows of one version, read from its own folder if it was written here."""
+        path = f"{self.root}/versions/version={version}"
+        if self.log is not None and self.log.exists(path):
+            own = self.spark.read.schema(STATE_SCHEMA).parquet(path).withColumn("version", F.lit(version).cast("bigint"))
+            return version_rows(own, version)
+        return version_rows(self.base if self.base is not None else self.table(), version)
 
     def committed_batches(self, epoch: int) -> set[int]:
-        """Batches that the micro-batch `epoch` has committed, read from the commit markers alone."""
-        commits = self._read("commits")
+        """Batches that the micro-batch `epoch` has committed, read from the commit log alone."""
+        commits = self._commits()
         if commits is None:
             return set()
-        of = commits.select(F.get_json_object("meta", "$.epoch").cast("bigint").alias("epoch"),
-                            F.get_json_object("meta", "$.batch_id").cast("bigint").alias("batch_id"))
-        return {r["batch_id"] for r in of.where(F.col("epoch") == epoch).distinct().collect()}
-
-    def is_committed(self, version: int) -> bool:
-        commits = self._read("commits")
-        if commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0:
-            return True
-        if self.base is not None:
-            return self.base.where((F.col("version") == version) & F.col("committed_at").isNotNull()) \
-                .limit(1).count() > 0
-        return False
+        return {r["batch_id"] for r in commits.where(F.col("epoch") == epoch).select("batch_id").distinct().collect()}
 
     def save(self, state: DataFrame, version: int, meta: dict | None = None) -> None:
         """Write `state` (model, slot, n, vec, m2, bias) as `version`, then commit it."""
@@ -173,14 +184,12 @@ class ModelStore:
         """Make a written version visible: one small file with its commit time and metadata."""
         if self.root is None:
             raise ValueError("this store has no folder to write to")
-        info = json.dumps(meta if meta is not None else default_meta(), sort_keys=True)
-        self.spark.range(1).select(F.localtimestamp().alias("committed_at"), F.lit(info).alias("meta")) \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/version={version}")
+        meta = meta if meta is not None else default_meta()
+        self.log.add(version, json.dumps(meta, sort_keys=True), meta.get("epoch"), meta.get("batch_id"))
 
     def meta(self, version: int) -> dict:
         """Feature order, vocabularies and hyperparameters stored with a committed version."""
-        text = self.spark.read.parquet(f"{self.root}/commits/version={version}").first()["meta"]
-        return json.loads(text)
+        return json.loads(self.log.meta(version))
 
 
 def default_meta(vocab: dict | None = None) -> dict:
