@@ -223,3 +223,27 @@ def test_seen_lines_are_remembered_across_restarts(spark, tmp_path):
          .parquet(str(tmp_path / "train_feed.parquet")))
         assert tr.run_to_end(tr.read_feed_stream(spark, str(tmp_path), "train_feed"), sink, str(tmp_path / "c"))
     assert sorted(got, key=lambda r: r[1]) == [(0, 1, at, "early"), (0, 2, at, "b"), (1, 3, at, "c"), (2, 4, at, None)]
+
+
+def test_versions_as_of_equal_a_plain_search(spark):
+    import datetime
+    import random
+
+    draw = random.Random(4)
+    start = datetime.datetime(2026, 3, 2)
+    moment = lambda: start + datetime.timedelta(minutes=10 * draw.randint(0, 900))
+    commits = [(v, moment()) for v in range(40)]
+    times = [moment() for _ in range(300)] + [start - datetime.timedelta(days=1), None]
+    got = streams.versions_as_of(spark.createDataFrame([(t,) for t in times], "time TIMESTAMP_NTZ"),
+                                 spark.createDataFrame(commits, "version BIGINT, time TIMESTAMP_NTZ"))
+    want = {t: max((v for v, at in commits if at <= t), default=None) for t in times if t}
+    assert {r.time: r.version for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_scores_do_not_depend_on_how_many_versions_load_at_once(spark, sf0001):
+    from tideline.plans import feeds
+    from tideline.sources import feeds as fd
+
+    records = fd.unlabelled_records(feeds.feed_lines(spark, sf0001, "score_feed"), keep=["received_at"])
+    parts = streams.score_as_of(records, common.model_table(spark, sf0001), common.vocab(spark, sf0001), at_once=1)
+    assert sorted(map(str, parts.collect())) == sorted(map(str, streams.score_as_of_version(spark, sf0001).collect()))

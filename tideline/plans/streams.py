@@ -6,7 +6,7 @@ outputs, and returns the table it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.encoding import decode
@@ -162,23 +162,51 @@ def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return sink.table(spark).select("id", "line_id", "received_at", "pos", "nb", "sgd", "pac", "mbk")
 
 
+def versions_as_of(times: DataFrame, commits: DataFrame) -> DataFrame:
+    """time and version: for each distinct time of `times`, the highest version committed by then; null before any.
+
+    `commits` has version and time. Only the hours' highest versions, one row for
+    each hour with commits, are put in order by one task.
+    """
+    hour = fd.batch_of("time", 3600)
+    events = (commits.select("time", "version").withColumn("asked", F.lit(False))
+              .union(times.select("time").distinct().select("time", F.lit(None).cast("bigint"), F.lit(True)))
+              .where("time IS NOT NULL").withColumn("hour", hour))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (events.groupBy("hour").agg(F.max("version").alias("top"))
+             .select(F.col("hour").alias("h"), F.max("top").over(earlier).alias("before")))
+    within = Window.partitionBy("hour").orderBy("time", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    return (events.withColumn("version", F.max("version").over(within)).where("asked")
+            .join(hours, F.col("hour") == F.col("h"))
+            .select("time", F.greatest("version", "before").alias("version")))
+
+
+def score_as_of(records: DataFrame, table: DataFrame, voc: dict, at_once: int = 500) -> DataFrame:
+    """Records (line_id, pos, received_at, ...) scored with the version committed last before they arrived.
+
+    Only versions that some record needs are loaded, up to `at_once` of them in
+    one read and one pass over the records.
+    """
+    commits = (table.where(F.col("committed_at").isNotNull()).groupBy("version")
+               .agg(F.min("committed_at").alias("time")))
+    reached = versions_as_of(records.select(F.col("received_at").alias("time")), commits)
+    reached = reached.select(F.col("time").alias("received_at"), "version")
+    needed = sorted(r["version"] for r in reached.select("version").distinct().collect() if r["version"] is not None)
+    feats = scoring_features(records.join(reached, "received_at", "left"), voc, keep=["line_id", "pos", "version"])
+    out = feats.where("version IS NULL").select("*", *[F.lit(None).cast("int").alias(m) for m in sc.MODELS])
+    for some in (needed[i:i + at_once] for i in range(0, len(needed), at_once)):
+        rows: dict[int, list] = {v: [] for v in some}
+        wanted = table.where(F.col("version").isin(some)).select(*ms.ROW_COLUMNS)
+        for row in wanted.dropDuplicates(["version", "model", "slot"]).collect():
+            rows[row["version"]].append(row)
+        models = {v: ms.Models.from_rows(own, v) for v, own in rows.items()}
+        out = out.unionByName(score(feats.where(F.col("version").isin(some)), models, sc.MODELS, key="version",
+                                    dims=common.DIMS))
+    return out.select("line_id", F.col("pos").cast("int").alias("pos"), "id", "version",
+                      *[decode(m, voc["category"]).alias(m) for m in sc.MODELS])
+
+
 def score_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each score_feed record scored with the version committed most recently before its line arrived."""
-    voc = common.vocab(spark, folder)
-    table = common.model_table(spark, folder)
-    commits = table.where(F.col("committed_at").isNotNull()).groupBy("version").agg(
-        F.min("committed_at").alias("at")).limit(ms.MODEL_ROW_LIMIT + 1).collect()
-    if len(commits) > ms.MODEL_ROW_LIMIT:
-        raise ValueError("too many committed versions to score as of arrival time")
     records = fd.unlabelled_records(feed_lines(spark, folder, "score_feed"), keep=["received_at"])
-    # Times are compared as text turned into wall-clock time; a Python datetime would get the session's time zone.
-    reached = [F.when(F.col("received_at") >= F.lit(str(c["at"])).cast("timestamp_ntz"), F.lit(c["version"]))
-               for c in commits]
-    version = F.greatest(F.lit(None), F.lit(None), *reached)
-    feats = records.withColumn("version", version.cast("bigint"))
-    feats = scoring_features(feats, voc, keep=["line_id", "pos", "version"])
-    bundles = {int(c["version"]): ms.load_models(table, c["version"]) for c in commits}
-    scored = score(feats, bundles, sc.MODELS, key="version", dims=common.DIMS) if bundles else \
-        feats.select("*", *[F.lit(None).cast("int").alias(m) for m in sc.MODELS])
-    return scored.select("line_id", F.col("pos").cast("int").alias("pos"), "id", "version",
-                         *[decode(m, voc["category"]).alias(m) for m in sc.MODELS])
+    return score_as_of(records, common.model_table(spark, folder), common.vocab(spark, folder))
