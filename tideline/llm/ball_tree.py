@@ -9,6 +9,7 @@ the search of all others.
 
 from __future__ import annotations
 
+from functools import partial
 from heapq import heappop, heappush
 from math import ceil
 
@@ -26,6 +27,11 @@ LEAF_ROWS = 128
 TOGETHER = 128
 
 
+def _whole(rows: np.ndarray) -> np.ndarray:
+    """`rows`, which hold whole numbers, as Python's integers of any size."""
+    return np.array([[int(x) for x in row] for row in rows.tolist()], object).reshape(rows.shape)
+
+
 class BallTree:
     """Balls over the rows of a matrix: each has a centre, a radius and either two children or a leaf's rows."""
 
@@ -57,11 +63,16 @@ class BallTree:
     def search(self, queries: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, row, score) of each query's k best rows scoring at least its floor; ties to the lower row.
 
-        Queries and rows are whole numbers; a score and its row are compared as one integer, score * n + (n - 1 - row).
+        Queries and rows are whole numbers. A score and its row are compared as one
+        integer, score * n + (n - 1 - row); where that or a sum of products could leave
+        the exact range, whole numbers of any size take the place of machine ones.
         """
         n = len(self.rows)
-        if np.abs(queries).max(initial=0) * np.abs(self.rows).sum(axis=1).max(initial=0) * n >= 2 ** 62:
-            raise OverflowError("scores this large cannot be ranked exactly")
+        largest = np.abs(queries).max(initial=0) * np.abs(self.rows).sum(axis=1).max(initial=0)
+        self.whole = largest >= 2 ** 53 or largest * n >= 2 ** 62
+        if self.whole:
+            floors = floors.astype(object)
+            self.whole_rows, self.whole_queries = _whole(self.rows), _whole(queries)
         norms = np.linalg.norm(queries, axis=1)
         top = np.repeat(floors[:, None] * n - 1, k, axis=1)
         leaves = [i for i, c in enumerate(self.children) if c is None]
@@ -69,9 +80,9 @@ class BallTree:
         order = np.argsort(preferred, kind="stable")
         for start in range(0, len(order), TOGETHER):
             self._walk(queries, norms, order[start:start + TOGETHER], top)
-        query, place = np.nonzero(top >= floors[:, None] * n)
+        query, place = np.nonzero((top >= floors[:, None] * n).astype(bool))
         value = top[query, place]
-        return query, n - 1 - value % n, value // n
+        return query, (n - 1 - value % n).astype(np.int64), value // n
 
     def _walk(self, queries: np.ndarray, norms: np.ndarray, group: np.ndarray, top: np.ndarray) -> None:
         """Visit balls for `group`, highest upper bound first, and keep each query's best values in `top`."""
@@ -84,7 +95,7 @@ class BallTree:
         heap = [(-np.inf, 0, group)]
         while heap:
             _, node, asking = heappop(heap)
-            asking = asking[bounds(node, asking) >= top[asking].min(axis=1) // n]
+            asking = asking[(bounds(node, asking) >= top[asking].min(axis=1) // n).astype(bool)]
             if not len(asking):
                 continue
             if self.children[node]:
@@ -92,11 +103,14 @@ class BallTree:
                     heappush(heap, (-bounds(child, asking).max(), child, asking))
                 continue
             members = self.members[node]
-            scores = np.rint(queries[asking] @ self.rows[members].T).astype(np.int64)
+            if self.whole:
+                scores = self.whole_queries[asking] @ self.whole_rows[members].T
+            else:
+                scores = np.rint(queries[asking] @ self.rows[members].T).astype(np.int64)
             values = scores * n + (n - 1 - members)
-            better = values.max(axis=1) > top[asking].min(axis=1)
+            better = (values.max(axis=1) > top[asking].min(axis=1)).astype(bool)
             asking, values = asking[better], np.concatenate([top[asking[better]], values[better]], axis=1)
-            top[asking] = np.partition(values, -k, axis=1)[:, -k:]
+            top[asking] = (np.sort if self.whole else partial(np.partition, kth=-k))(values, axis=1)[:, -k:]
 
 
 def exact_top_k(vectors: DataFrame, k: int = 20, every: int = 20, scale: float = 64.0, key: str = "vec_id",
@@ -107,7 +121,8 @@ def exact_top_k(vectors: DataFrame, k: int = 20, every: int = 20, scale: float =
     numbers. Queries are the rows whose id is divisible by `every`. Ties go to
     the smaller id. Vectors that are null, empty or hold null or non-finite
     components take no part; vectors of different length have no score; of rows
-    that share an id the smallest vector counts.
+    that share an id the smallest vector counts. A score that a BIGINT cannot hold
+    stops the search with an error.
     """
     stored = usable(vectors, key, vector)
     rows = stored.count()
@@ -121,6 +136,9 @@ def exact_top_k(vectors: DataFrame, k: int = 20, every: int = 20, scale: float =
         if len(ids) and len(asking):
             known = dict(zip(asked["vec_id"].to_pylist(), asked["floor"].to_pylist()))
             lowest = -(2 ** 62) // len(ids) + 1
+            most = np.abs(np.floor(wanted * scale)).max() * np.abs(np.floor(values * scale)).sum(axis=1).max()
+            if most >= -lowest:
+                lowest = -(2 ** 63)
             floors = np.array([lowest if known[i] is None else known[i] for i in asking.tolist()], np.int64)
             # One more than k, since a query also finds itself.
             query, row, score = BallTree(np.floor(values * scale)).search(np.floor(wanted * scale), k + 1, floors)

@@ -7,6 +7,7 @@ for the loss.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,14 +25,23 @@ NARRATORS = ("system",)
 
 TURN = "<|im_start|>{who}\n{text}<|im_end|>\n"
 
+# The marks of a turn in what people say, after any number of backslashes.
+MARK = re.compile(r"<(\\*)\|(im_start|im_end)\|>")
+
 RENDERED = "text STRING, trained ARRAY<STRUCT<start: INT, end: INT>>"
 
 
+def escaped(text: str) -> str:
+    """`text` with one more backslash in each mark, so that no one's words can end or begin a turn."""
+    return MARK.sub(r"<\1\\|\2|>", text)
+
+
 def render(turns: list[tuple[str | None, str]], assistant: str | None,
            narrators: tuple[str, ...] = NARRATORS) -> tuple[str, list[tuple[int, int]]]:
     """The dialogue with `assistant` as the assistant, and the spans (code points) to train on.
 
     A trained span is what the assistant says with the mark that ends the turn.
+    Marks within texts and names get a backslash: `<\\|im_end|>`.
     """
     parts, spans, at = [], [], 0
     for speaker, text in turns:
@@ -40,8 +50,8 @@ def render(turns: list[tuple[str | None, str]], assistant: str | None,
         elif speaker in narrators:
             who = speaker
         else:
-            who = f"user name={speaker}" if speaker else "user"
-        turn = TURN.format(who=who, text=text)
+            who = f"user name={' '.join(escaped(speaker).split())}" if speaker else "user"
+        turn = TURN.format(who=who, text=escaped(text))
         if who == "assistant":
             spans.append((at + len("<|im_start|>assistant\n"), at + len(turn) - 1))
         parts.append(turn)

@@ -1,26 +1,27 @@
 """Mixing sources to target weights.
 
-Every source gets a target in words. Documents are dealt into shards by a hash,
-and in each shard Sainte-Laguë apportionment hands equal blocks of words to the
-sources, highest quotient first. A source's blocks are then taken from its
-documents in that shard in seeded order, starting over when they run out.
+Every source gets a target in words, and Sainte-Laguë apportionment hands equal
+blocks of words to the sources, highest quotient first. Documents are dealt into
+shards by a hash. A source's blocks are spread over its shards by the words that
+it has there, so that the whole numbers add up, and are taken from its documents
+in seeded order, starting over when they run out.
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.common import saved
 
 # Words are what ASCII white space separates.
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 # Documents per shard on average. A source's share of a shard is put in order by one task.
 SHARD_DOCUMENTS = 1000
 
-# Words per block: how closely a source's part of a shard follows its target.
+# Words per block: how closely a source follows its target.
 BLOCK_WORDS = 4
 
 
@@ -50,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), rep
 
 
 def shard_quotas(claims: DataFrame, repeats: int = 3, block: int = BLOCK_WORDS) -> DataFrame:
-    """`claims` (shard, source, words, claim) with `quota`, the blocks each source gets in each shard.
+    """shard, source and `quota`, the blocks each source gets in each shard, from `claims` (shard, source, words, claim).
 
     A source's k-th block has the quotient claim / (2k - 1). All but the last few
     blocks of a source are certain, because no source strays further from its exact
@@ -89,25 +90,33 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     """
     carried = [docs[row].alias("row")] if row else []
     sized = saved(docs.select(docs[key].alias("key"), docs[source].cast("string").alias("source"),
-                              F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("bigint")
-                              .alias("size"), F.xxhash64(docs[text]).alias("content"), *carried), "sizes")
+                              F.size(F.array_remove(F.split(F.coalesce(docs[text], F.lit("")), SPACE), ""))
+                              .cast("bigint").alias("size"), F.xxhash64(docs[text]).alias("content"), *carried), "sizes")
     shards = sized.count() // SHARD_DOCUMENTS + 1
     # A null adds nothing to a hash.
     spread = F.when(F.col("key").isNull(), F.col("content"))
     dealt = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key", spread), F.lit(shards)))
     cells = saved(dealt.groupBy("shard", "source").agg(F.sum("size").alias("words")), "cells")
-    targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, repeats)
-    targets = targets.withColumnRenamed("source", "of")
-    claims = (cells.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-              .withColumn("claim", F.coalesce(F.try_divide(F.col("target") * F.col("words"), "source_size"),
-                                              F.lit(0.0))))
-    claims = saved(claims, "claims")
-    quotas = shard_quotas(claims.select("shard", "source", "words", "claim"), repeats)
-    quotas = quotas.select(F.col("shard").alias("s"), F.col("source").alias("of"), "quota")
+    targets = saved(source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, repeats),
+                    "targets")
+    # The table is apportioned as one shard. Were each shard apportioned alone, small sources would get nothing in any.
+    whole = targets.select(F.lit(0).alias("shard"), "source", F.col("source_size").alias("words"),
+                           F.col("target").alias("claim"))
+    quotas = shard_quotas(whole, repeats).select(F.col("source").alias("to"), "quota")
+    shares = (targets.join(quotas, F.col("source").eqNullSafe(F.col("to")), "left")
+              .select(F.col("source").alias("of"), "source_size", "target",
+                      (F.coalesce("quota", F.lit(0)) * BLOCK_WORDS).alias("blocks")))
+    # What a source takes up to a shard is rounded, not each part, so nothing is lost or added over many shards.
+    passed = F.sum("words").over(Window.partitionBy("source").orderBy("shard"))
+
+    def up_to(words: Column) -> Column:
+        return F.floor(F.coalesce(F.try_divide(words, "source_size"), F.lit(0.0)) * F.col("blocks"))
+
     taking = saved(
-        claims.join(quotas, (F.col("shard") == F.col("s")) & F.col("source").eqNullSafe(F.col("of")), "left")
-        .select(F.col("shard").alias("s"), F.col("source").alias("of"), "words", "source_size", "target",
-                (F.coalesce("quota", F.lit(0)) * BLOCK_WORDS).cast("bigint").alias("take")), "quotas")
+        cells.withColumn("passed", passed).join(shares, F.col("source").eqNullSafe(F.col("of")))
+        .select(F.col("shard").alias("s"), "of", "words", "source_size", "target",
+                F.least(up_to(F.col("passed")) - up_to(F.col("passed") - F.col("words")), repeats * F.col("words"))
+                .cast("bigint").alias("take")), "quotas")
     # Seeded order of a source's documents in a shard; each is taken from where the ones before it end.
     seeded = Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 1), "key", spread), "key", "size",
                                                             "content")

@@ -73,8 +73,9 @@ class MultiIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray],
                  copies: int) -> None:
-        # Of equal vectors only the `copies` smallest ids can be among a query's nearest.
-        _, group = np.unique(vectors, axis=0, return_inverse=True)
+        # Of vectors in one direction only the `copies` smallest ids can be among a query's nearest.
+        direction = np.round(vectors / np.linalg.norm(vectors, axis=1)[:, None], 12) + 0.0
+        _, group = np.unique(direction, axis=0, return_inverse=True)
         order = np.argsort(group.ravel(), kind="stable")
         edges = np.flatnonzero(np.diff(group.ravel()[order], prepend=-1))
         place = np.arange(len(order)) - np.repeat(edges, np.diff(np.r_[edges, len(order)]))
@@ -94,7 +95,7 @@ class MultiIndex:
         unit = queries / np.linalg.norm(queries, axis=1)[:, None]
         left = distances(unit[:, :self.half], self.codebooks[0])
         right = distances(unit[:, self.half:], self.codebooks[1])
-        counts, enough = self.counts.tolist(), share * len(self.ids)
+        counts, enough = self.counts.tolist(), max(share * len(self.ids), min(k, len(self.ids)))
         visits = np.zeros((len(self.counts), len(queries)), bool)
         for q in range(len(queries)):
             visits[nearest_pairs(left[q], right[q], counts, enough), q] = True
@@ -156,4 +157,5 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, every: int = 50, share: f
 
     asked = stored.where(F.col("vec_id") % every == 0) \
         .withColumn("to", F.sequence(F.lit(0), F.lit(shards - 1)))
-    return best(search_shards(asked, stored, shards, blocks, search, FOUND.format("DOUBLE")), k)
+    # Cosines of parallel vectors may differ in their last digits only, and are ties.
+    return best(search_shards(asked, stored, shards, blocks, search, FOUND.format("DOUBLE")), k, F.round("score", 12))

@@ -8,6 +8,7 @@ still has room. A segment tree over room sizes finds that row.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,10 @@ SLICE_BYTES = 16_000_000
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space so long that the tokeniser's pattern would run out of stack on it.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+
+
 class Tokens:
     """Encoder for the contents of a rank file: a base64 token and its rank on each line.
 
@@ -39,12 +44,20 @@ class Tokens:
 
     def __init__(self, ranks: bytes) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=merges,
-                                         special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=merges, special_tokens={})
+        self._encode, self._encode_piece = encoding.encode_ordinary, encoding._encode_single_piece
         self.dtype, self._code = ("<u2", "H") if max(merges.values()) < 1 << 16 else ("<u4", "I")
 
     def _ids(self, text: str) -> bytes:
-        return array(self._code, self._encode(text)).tobytes()
+        ids, at = array(self._code), 0
+        for gap in LONG_GAP.finditer(text):
+            # The pattern takes white space as one piece, but for the last character before a word.
+            end = gap.end() - (gap.end() < len(text))
+            ids.extend(self._encode(text[at:gap.start()]))
+            ids.extend(self._encode_piece(text[gap.start():end]))
+            at = end
+        ids.extend(self._encode(text[at:]))
+        return ids.tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts. A piece of text between single spaces is encoded once for all of them."""

@@ -9,7 +9,7 @@ neither has learned from, and combined into one score.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import log
 from operator import eq
 
@@ -145,9 +145,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fields: Fields = Fields(), l
     part = docs.count() // UNLABELLED + 1
     others = docs.select(docs[fields.key].alias("id")).where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(part)) == 0) \
         .join(marks, "id", "left_anti").distinct().limit(UNLABELLED).withColumn("label", F.lit(-1))
-    chosen = saved(known.union(others), "chosen").withColumnRenamed("id", "chosen")
-    sample = docs.join(F.broadcast(chosen), docs[fields.key] == F.col("chosen"))
-    rows = _judged(sample.select(*docs.columns, "label"), fields, ["label"], "content ARRAY<DOUBLE>, metadata ARRAY<DOUBLE>",
+    chosen = saved(known.union(others), "chosen")
+    # Only the columns that are read, since others may have the same names as those added here.
+    read = docs.select(*[docs[c].alias(f"read {c}") for c in dict.fromkeys(astuple(fields))])
+    sample = read.join(F.broadcast(chosen), read[f"read {fields.key}"] == F.col("id")).drop("id")
+    rows = _judged(sample, Fields(*[f"read {c}" for c in astuple(fields)]), ["label"], "content ARRAY<DOUBLE>, metadata ARRAY<DOUBLE>",
                    lambda content, metadata: [pa.array(list(x), pa.list_(pa.float64())) for x in (content, metadata)])
     rows = rows.orderBy("label", "content", "metadata").toArrow()
     marked = rows["label"].to_numpy()

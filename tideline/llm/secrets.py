@@ -61,8 +61,11 @@ DIGEST = "(?i:sha)(?:" + "|".join(
 # What separators cut a candidate into; UUIDs and digests stay whole.
 PART = re.compile(f"(?:{UUID}|{DIGEST})(?![A-Za-z0-9+])|[A-Za-z0-9+]+")
 
-# Parts that look random and are no secrets: UUIDs, and names or numbers of published things.
-ALLOWED = (UUID, DIGEST, r"[0-9]+", r"(?i:.*(example|placeholder|dummy|xxxx).*)")
+# A word of a path or name, perhaps numbered: billing, userProfile, HTTP, v2, page10, 20240131.
+NAME = "(?:[A-Za-z][a-z]*(?:[A-Z][a-z]{2,})*[0-9]{0,6}|[A-Z]+[0-9]{0,6}|[A-Za-z]{0,3}[0-9]{1,8})"
+
+# Parts that look random and are no secrets: UUIDs, paths of words, and names or numbers of published things.
+ALLOWED = (UUID, DIGEST, f"{NAME}(?:[+/_=-]+{NAME})*", r"[0-9]+", r"(?i:.*(example|placeholder|dummy|xxxx).*)")
 
 
 def window_entropies(text: str, window: int) -> Iterator[float]:

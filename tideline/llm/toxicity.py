@@ -10,10 +10,14 @@ documents.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from math import exp, log, log1p
 
 import ahocorasick
@@ -46,10 +50,11 @@ LEXICON_ENTRIES = 5000
 
 
 class _Folding(dict):
-    """Translation table that turns whatever isn't a letter into a space."""
+    """Translation table that drops marks and invisible characters, and turns whatever else isn't a letter into a space."""
 
-    def __missing__(self, code: int) -> int | str:
-        self[code] = code if chr(code).isalpha() else " "
+    def __missing__(self, code: int) -> int | str | None:
+        hidden = unicodedata.category(chr(code)) in ("Mn", "Me", "Cf")
+        self[code] = None if hidden else code if chr(code).isalpha() else " "
         return self[code]
 
 
@@ -58,7 +63,7 @@ _FOLDED = _Folding({ord(a): b for a, b in (HOMOGLYPHS | SUBSTITUTES).items()})
 
 def fold(text: str) -> str:
     """`text` as lower-case words between single or repeated spaces, with stand-ins for letters undone."""
-    return f" {text.lower().translate(_FOLDED)} "
+    return f" {unicodedata.normalize('NFKC', text).lower().translate(_FOLDED)} "
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class Matcher:
     def found(self, folded: str) -> dict[int, float]:
         """Start and weight of each word that matches, outside exceptions; of several entries the heaviest counts."""
         words: dict[int, float] = {}
-        harmless = []
+        harmless: list[tuple[int, int]] = []
         if len(self.automaton):
             for end, (size, weight) in self.automaton.iter(folded):
                 start = end - size + 1
@@ -97,7 +102,14 @@ class Matcher:
                     harmless.append((start, end))
                 elif weight > words.get(start, 0.0):
                     words[start] = weight
-        return {at: w for at, w in words.items() if not any(a <= at < b for a, b in harmless)}
+        harmless.sort()
+        starts, ends = [a for a, _ in harmless], list(accumulate((b for _, b in harmless), max))
+
+        def spared(at: int) -> bool:
+            before = bisect_right(starts, at)
+            return before > 0 and at < ends[before - 1]
+
+        return {at: w for at, w in words.items() if not spared(at)}
 
     def density(self, text: str) -> float:
         """Logarithm of the weight found per thousand characters."""
@@ -123,13 +135,12 @@ def terms(text: str) -> set[str]:
 def phrases(text: str, matcher: Matcher) -> set[str]:
     """The words found in a text with the word before them, and with the word after them."""
     folded, out = fold(text), set()
+    words = [m.span() for m in re.finditer(r"\S+", folded)]
     for at in matcher.found(folded):
-        before = folded[:at].rsplit(None, 1)
-        here, *after = folded[at:at + 200].split(None, 2)[:2] or [""]
-        if before and before[-1].strip():
-            out.add(f" {before[-1].strip()} {here} ")
-        if after:
-            out.add(f" {here} {after[0]} ")
+        i = bisect_left(words, (at,))
+        for pair in (words[max(i - 1, 0):i + 1], words[i:i + 2]):
+            if len(pair) == 2:
+                out.add(" ".join(["", *(folded[a:b] for a, b in pair), ""]))
     return out
 
 
@@ -156,11 +167,12 @@ def is_held_out(key: Column) -> Column:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  toxic: str = "toxic") -> Lexicon:
+                  toxic: str = "toxic", entries: int = LEXICON_ENTRIES) -> Lexicon:
     """Learn entries, exceptions and calibration from at most TRAINING_DOCUMENTS labelled documents.
 
-    Rows with a null key or label are left out. Without toxic or without clean
-    examples the lexicon is empty and scores are zero.
+    Rows with a null key or label are left out. At most `entries` entries and as
+    many exceptions are kept. With too few examples of either label to find an
+    entry, the lexicon is empty and scores are zero.
     """
     marked = labels.select(labels[key].alias("id"), labels[toxic].cast("int").alias("toxic")) \
         .where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("id"))).groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -176,13 +188,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ratio = (F.col("toxic") + 0.5) / (totals[1] + 1) * (totals[0] + 1) / (F.col("clean") + 0.5)
     rows = (_counted(learning.select("text", "toxic"), terms).withColumn("ratio", ratio)
             .where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("ratio") >= MIN_RATIO))
-            .orderBy(F.desc(F.col("toxic") * F.log("ratio")), "term").limit(LEXICON_ENTRIES).collect())
+            .orderBy(F.desc(F.col("toxic") * F.log("ratio")), "term").limit(entries).collect())
+    if not rows:
+        return Lexicon((), (), 0.0, -30.0)
     lexicon = Lexicon(tuple((r["term"], log(r["ratio"])) for r in rows))
     harmless = (_counted(rest.select("text", "toxic"), lambda t: phrases(t, lexicon.matcher()))
                 .where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("clean") > 9 * F.col("toxic")))
-                .orderBy(F.desc("clean"), "term").limit(LEXICON_ENTRIES).collect())
+                .orderBy(F.desc("clean"), "term").limit(entries).collect())
     lexicon = Lexicon(lexicon.weights, tuple(r["term"] for r in harmless))
     points = _densities(rest, lexicon)
+    if len(np.unique(points[:, 1])) < 2:  # too few rows to spare some of them for calibration
+        points = _densities(sample, lexicon)
     weights = fit_logistic(points[:, :1], points[:, 1])
     return Lexicon(lexicon.weights, lexicon.exceptions, float(weights[1]), float(weights[0]))
 

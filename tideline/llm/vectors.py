@@ -68,8 +68,8 @@ def rows_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], matrix[order]
 
 
-def best(found: DataFrame, k: int) -> DataFrame:
-    """query_id, rank, vec_id and score of each query's k highest scores, ties to the smaller vec_id."""
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+def best(found: DataFrame, k: int, level: Column | None = None) -> DataFrame:
+    """query_id, rank, vec_id and score of each query's k highest scores, ties in `level` to the smaller vec_id."""
+    by_score = Window.partitionBy("query_id").orderBy((F.col("score") if level is None else level).desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
