@@ -157,8 +157,8 @@ def shard_states(rows: DataFrame, start: dict[str, LinearModel], dims: int, shar
                  models: tuple[str, ...] = LINEAR_MODELS) -> DataFrame:
     """Per-shard results of the online pass; rows need label, features, h, shard and the key."""
     hyper = hyper or Hyper.as_dict()
-    # A few tasks per core even out their run times; a task with many shards takes larger steps.
-    tasks = min(shards, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    # One task per core: the more shards it has, the larger its steps.
+    tasks = min(shards, rows.sparkSession.sparkContext.defaultParallelism)
     prepared = (rows.select("shard", "h", order_key, F.col("label").cast("int").alias("label"), "features")
                 .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
                 .sortWithinPartitions("h", order_key)
