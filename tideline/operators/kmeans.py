@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.hashing import row_hash
 from tideline.functions.vectors import element
+from tideline.operators.nearest import finder
 
 # Rounds that one pass over the points prepares, and the points kept for each of them over all tasks.
 ROUNDS = 19
@@ -63,7 +64,7 @@ def _candidates(centres: list[list[float]], dims: int, rounds: list[int], keep:
     Self-contained, so executors need only NumPy and Arrow. `more` marks the
     last point kept of a round when others were left out behind it.
     """
-    chosen = np.array(centres, dtype=float).reshape(-1, dims)
+    chosen, nearest = np.array(centres, dtype=float).reshape(-1, dims), finder()
 
     def run(batches):
         import pyarrow as pa
@@ -76,8 +77,7 @@ def _candidates(centres: list[list[float]], dims: int, rounds: list[int], keep:
             x = rb.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, dims)
             d2 = np.ones(n)
             if len(chosen):
-                diff = x[:, None, :] - chosen[None, :, :]
-                d2 = (diff * diff).sum(axis=2).min(axis=1)
+                d2 = nearest(x, chosen)[1]
             new = np.flatnonzero(d2 > 0)
             if not len(new):
                 continue

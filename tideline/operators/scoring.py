@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tideline.operators.nearest import finder
+
 OUTPUT_TYPES = {"nb": T.IntegerType(), "sgd": T.IntegerType(), "pac": T.IntegerType(),
                 "mbk": T.IntegerType(), "dist2": T.DoubleType(), "probs": T.ArrayType(T.DoubleType())}
 
@@ -55,6 +57,8 @@ def _params(models) -> dict:
 def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid: str | None, key: str | None,
             classes: int, least: float = LEAST_PROBABILITY):
     """The per-partition function; self-contained, so executors need nothing but NumPy and Arrow."""
+    nearest = finder()
+
     def _evaluate(params: dict, x: np.ndarray, outputs) -> dict:
         res = {}
         if ("nb" in outputs or "probs" in outputs) and "nb" in params:
@@ -74,11 +78,8 @@ def _runner(params_by_key: dict, outputs: tuple, dims: int, features: str, valid
                 res[name] = slots[np.argmax(x @ w.T + b[None, :], axis=1)]
         if ("mbk" in outputs or "dist2" in outputs) and "mbk" in params:
             slots, c = params["mbk"]
-            diff = x[:, None, :] - c[None, :, :]
-            dist = (diff * diff).sum(axis=2)
-            best = np.argmin(dist, axis=1)
+            best, res["dist2"] = nearest(x, c)
             res["mbk"] = slots[best]
-            res["dist2"] = dist[np.arange(len(best)), best]
         return res
 
     def run(batches):
