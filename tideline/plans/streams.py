@@ -20,6 +20,7 @@ from tideline.sources import feeds as fd
 from tideline.sources import model_store as ms
 from tideline.streaming import scoring as sc
 from tideline.streaming import training as tr
+from tideline.streaming.merging import MergingSink, hour_of
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +154,31 @@ def prediction_sink(spark: SparkSession, folder: str) -> DataFrame:
     return _score_stream(spark, folder, "prediction-sink")
 
 
+def merged_predictions(spark: SparkSession, folder: str) -> MergingSink:
+    """score_feed scored as a stream and merged by hour; then the first batch of every hour replayed and merged again."""
+    root = run_dir(spark, "merged-predictions")
+    sink = MergingSink(ms.ModelStore(spark, base=common.model_table(spark, folder)), root, common.vocab(spark, folder))
+    tr.run_to_end(tr.read_feed_stream(spark, folder, "score_feed"), sink, f"{root}/checkpoint")
+    sink.merge()
+    written = sink.table().select("batch_id", "epoch", "line_id")
+    first = written.groupBy(hour_of()).agg(F.min("batch_id").alias("batch_id")).select("batch_id")
+    again = written.join(first, "batch_id", "left_semi").distinct()
+    lines = feed_lines(spark, folder, "score_feed")
+    for epoch in [r["epoch"] for r in again.select("epoch").distinct().collect()]:
+        sink.write(lines.join(again.where(F.col("epoch") == epoch), "line_id", "left_semi"), epoch, sink.models())
+    sink.merge()
+    return sink
+
+
+def prediction_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, rows and files of every hour of predictions, after its small files were merged."""
+    hour = F.expr("timestampadd(HOUR, CAST(hours AS INT), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    return (merged_predictions(spark, folder).table().groupBy(hour_of().alias("hours"))
+            .agg(F.count_distinct("batch_id").alias("batches"), F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("file").alias("files"))
+            .select(hour.alias("hour"), "batches", "rows", "files"))
+
+
 def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current prediction per incident id from score_feed read as a stream; later records replace earlier ones."""
     root = run_dir(spark, "prediction-upsert")

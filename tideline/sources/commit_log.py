@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.sources.tables import file_system, highest, path_exists
+
 COMMIT_SCHEMA = "version BIGINT, committed_at TIMESTAMP_NTZ, epoch BIGINT, batch_id BIGINT"
 MARKER_SCHEMA = COMMIT_SCHEMA + ", meta STRING"
 
@@ -27,30 +29,19 @@ class CommitLog:
         self.spark, self.root = spark, root
         self.part = 0  # the newest part seen; parts only grow in number
 
-    def _files(self, path: str):
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), target
-
     def exists(self, path: str) -> bool:
         """Whether `path` exists in the file system that it names."""
-        files, target = self._files(path)
-        return files.exists(target)
+        return path_exists(self.spark, path)
 
     def _markers(self, part: int) -> list[str]:
         """Paths of the commits in a part that are completely written."""
-        files, target = self._files(f"{self.root}/part-{part}")
+        files, target = file_system(self.spark, f"{self.root}/part-{part}")
         found = [f.getPath().toString() for f in files.listStatus(target)] if files.exists(target) else []
         return [f for f in found if "/version-" in f and self.exists(f"{f}/_SUCCESS")]
 
     def _newest(self) -> int:
         """Number of the newest part, which is the last one with a complete summary."""
-        step = 1
-        while step:  # doubling steps, then halving: few look-ups for any number of parts
-            if self.exists(f"{self.root}/part-{self.part + step}/summary/_SUCCESS"):
-                self.part += step
-                step *= 2
-            else:
-                step //= 2
+        self.part = highest(lambda part: self.exists(f"{self.root}/part-{part}/summary/_SUCCESS"), self.part)
         return self.part
 
     def rows(self) -> DataFrame | None:

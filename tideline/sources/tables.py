@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,33 @@ from tideline import presets
 VOCAB_COLLECT_LIMIT = 100_000
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that `path` names, and the path in its terms."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists in the file system that it names."""
+    files, target = file_system(spark, path)
+    return files.exists(target)
+
+
+def highest(there: Callable[[int], bool], known: int = 0) -> int:
+    """The last number from `known` on for which `there` holds, when it holds for all up to that one.
+
+    Steps double, then halve, so that any number of them takes few look-ups.
+    """
+    step = 1
+    while step:
+        if there(known + step):
+            known += step
+            step *= 2
+        else:
+            step //= 2
+    return known
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table `name` in `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
