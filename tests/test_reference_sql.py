@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tideline.plans import evaluation, feeds, learning, preprocessing, scoring, streams
+from tideline.plans import evaluation, feeds, learning, preprocessing, repair, scoring, streams
 from tideline.plans import reference_sql as ref
 
 CASES = [
@@ -65,6 +65,7 @@ CASES = [
     (streams.score_as_of_version, ref.SCORES_AS_OF_ARRIVAL),
     (feeds.batch_class_report, ref.FEED_BATCH_REPORT),
     (learning.kmeans_seed, ref.SEEDED_CENTRES),
+    (repair.incident_repair, ref.REPAIRED_INCIDENTS),
 ]
 
 

@@ -612,3 +612,34 @@ def _sequential_linear(classes: int = 39, dims: int = 7) -> str:
 
 
 SEQUENTIAL_LINEAR = _sequential_linear()
+
+
+def _any_case(value: str, vocab: str) -> str:
+    """Code of a name of `vocab` that equals `value` but for outer spaces and case."""
+    return f"(SELECT min(code) FROM vocab_entries WHERE vocab = '{vocab}' AND lower(value) = lower(trim({value})))"
+
+
+REPAIRED_INCIDENTS = f"""WITH once AS (
+    SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM incidents GROUP BY ALL),
+slashed AS (SELECT * REPLACE (
+    regexp_replace(regexp_replace(trim(occurred_at),
+        '^([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}}) ([0-9]{{2}}:[0-9]{{2}})$', '\\1-\\2-\\3 \\4'),
+        '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ([0-9]{{2}}:[0-9]{{2}})$', '\\3-\\1-\\2 \\4') AS occurred_at) FROM once),
+named AS (SELECT row_id, address, x, y, ts, {_any_case('category', 'category')} AS label,
+    {_any_case('district', 'district')} AS di,
+    coalesce({_any_case('weekday', 'weekday')}, {_any_case('dayname(ts)', 'weekday')}) AS wd,
+    coalesce(x BETWEEN -180 AND 180 AND y > -90 AND y < 90, false) AS good FROM {_parsed('slashed')}),
+by_address AS (SELECT address, avg(x) AS ax, avg(y) AS ay FROM named WHERE good GROUP BY address),
+by_district AS (SELECT di, avg(x) AS dx, avg(y) AS dy FROM named WHERE good GROUP BY di),
+placed AS (SELECT n.*, CASE WHEN good THEN x ELSE coalesce(ax, dx) END AS px,
+           CASE WHEN good THEN y ELSE coalesce(ay, dy) END AS py
+    FROM named n LEFT JOIN by_address USING (address) LEFT JOIN by_district USING (di)),
+raw AS ({_features('once', 'row_id', True)})
+SELECT p.row_id, p.ts AS occurred, p.label,
+    [CAST(wd AS DOUBLE), CAST(di AS DOUBLE), px, py, CAST(hour(ts) AS DOUBLE), CAST(month(ts) AS DOUBLE),
+     CAST(year(ts) AS DOUBLE)] AS features,
+    (p.label, wd, di, px, py, hour(ts), month(ts), year(ts)) IS DISTINCT FROM
+    (r.label, r.features[1], r.features[2], r.features[3], r.features[4], r.features[5], r.features[6], r.features[7])
+        AS repaired
+FROM placed p JOIN (SELECT DISTINCT * FROM raw) r USING (row_id)
+WHERE p.label IS NOT NULL AND wd IS NOT NULL AND di IS NOT NULL AND px IS NOT NULL AND ts IS NOT NULL"""
