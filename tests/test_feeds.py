@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tideline import presets
-from tideline.functions.encoding import decode, encode
+from tideline.functions.encoding import decode, encode, with_code
 from tideline.functions.timestamps import parse_occurred
 from tideline.operators.features import scoring_features, with_features
 from tideline.sources import feeds as fd
@@ -73,6 +73,18 @@ def test_redelivery_keeps_earliest(spark):
     assert got[5]["received_at"] == t and got[5]["deliveries"] == 3 and got[6]["value"] is None
 
 
+def test_vocabularies_of_any_size_give_the_same_codes(spark):
+    names = [f"name {i}" for i in range(513)]
+    df = spark.createDataFrame([(1, "name 3"), (2, "name 511"), (3, "other"), (4, None), (5, "name 3")], "i INT, v STRING")
+    for policy, want in (("null", [3, 511, None, None, 3]), ("keep", ["3", "511", "other", None, "3"])):
+        for size in (512, 513):
+            got = with_code(df, "v", names[:size], "v", policy).orderBy("i").collect()
+            assert [r["v"] for r in got] == want
+    for size in (512, 513):
+        with pytest.raises(Exception, match="outside the vocabulary"):
+            with_code(df, "v", names[:size], "code", "error").collect()
+
+
 def test_encoder_policies_and_decode(spark):
     df = spark.createDataFrame([("MISSION",), ("mission",), (" PARK",), (None,)], "d STRING")
     rows = df.select(encode("d", VOCAB["district"]).alias("c"),

@@ -38,9 +38,13 @@ def encode(value, names: list[str], on_unknown: str = "null") -> Column:
     if on_unknown not in POLICIES:
         raise ValueError(f"on_unknown must be one of {POLICIES}, not {on_unknown!r}")
     if len(names) > LITERAL_LIMIT:
-        raise ValueError(f"vocabulary of {len(names)} names: use encode_by_join")
+        raise ValueError(f"a vocabulary of {len(names)} names needs a join: use with_code")
     value = _as_col(value)
-    code = F.try_element_at(code_map(names), value)
+    return _or_unknown(value, F.try_element_at(code_map(names), value), on_unknown)
+
+
+def _or_unknown(value: Column, code: Column, on_unknown: str) -> Column:
+    """`code`, with unmatched values handled as `encode` explains."""
     if on_unknown == "keep":
         return F.coalesce(code.cast("string"), value)
     if on_unknown == "error":
@@ -50,6 +54,17 @@ def encode(value, names: list[str], on_unknown: str = "null") -> Column:
     return code
 
 
+def with_code(df: DataFrame, value: str, names: list[str], out: str, on_unknown: str = "null") -> DataFrame:
+    """`df` with column `out`, the code of column `value` as `encode` gives it, for a vocabulary of any size."""
+    if len(names) <= LITERAL_LIMIT:
+        return df.withColumn(out, encode(value, names, on_unknown))
+    if on_unknown not in POLICIES:
+        raise ValueError(f"on_unknown must be one of {POLICIES}, not {on_unknown!r}")
+    vocab = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "value STRING, code INT")
+    coded = encode_by_join(df, value, vocab, "__code")
+    return coded.withColumn(out, _or_unknown(F.col(value), F.col("__code"), on_unknown)).drop("__code")
+
+
 def encode_by_join(df: DataFrame, value: str, vocab: DataFrame, out: str) -> DataFrame:
     """Encode column `value` of `df` through a (value, code) table of any size.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.encoding import decode, encode
+from tideline.functions.encoding import decode, encode, with_code
 from tideline.functions.hashing import is_held_out, row_hash
 from tideline.functions.timestamps import parse_occurred
 from tideline.plans import common
@@ -19,21 +19,19 @@ from tideline.plans import common
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
     """row_id and the fixed code 0..38 of each incident's category (null when unmatched)."""
     voc = common.vocab(spark, folder)
-    return common.incidents(spark, folder).select("row_id", encode("category", voc["category"]).alias("label"))
+    return with_code(common.incidents(spark, folder), "category", voc["category"], "label").select("row_id", "label")
 
 
 def encode_category_feature(spark: SparkSession, folder: str) -> DataFrame:
     """row_id and the district code 0..9 (null when unmatched)."""
     voc = common.vocab(spark, folder)
-    return common.incidents(spark, folder).select(
-        "row_id", encode("district", voc["district"]).alias("district_code"))
+    return with_code(common.incidents(spark, folder), "district", voc["district"], "district_code").select("row_id", "district_code")
 
 
 def encode_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """row_id and the weekday code 0..6 of the filed weekday name."""
     voc = common.vocab(spark, folder)
-    return common.incidents(spark, folder).select(
-        "row_id", encode("weekday", voc["weekday"]).alias("weekday_code"))
+    return with_code(common.incidents(spark, folder), "weekday", voc["weekday"], "weekday_code").select("row_id", "weekday_code")
 
 
 def encode_keep_unknown(spark: SparkSession, folder: str) -> DataFrame:
