@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from math import log
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +29,51 @@ UNLABELLED = 20_000
 
 # Rounds of exchange, the probability that counts as confident, and the share of its documents passed on a round.
 ROUNDS = 4
-CONFIDENT = 0.95
+CONFIDENT = 0.9
 PASSED_ON = 0.2
 
-# Cells that sources and languages are hashed into.
+# L2 penalty on the coefficients of a view; high, as words are many and pseudo-labels sometimes wrong.
+PENALTY = 100.0
+
+# Cells that sources and languages are hashed into, and those for the words and the runs of four bytes of a text.
 SOURCE_CELLS = 16
 LANG_CELLS = 8
+WORD_CELLS = 192
+GRAM_CELLS = 64
+
+# Bytes whose runs are counted at a time.
+PIECE = 1_000_000
 
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
-ENDS = b".,;:?'\"-()"
-MARKS = b"!"
-BARS = b"|"
-SIGNS = b"*%&$#@^~<>{}[]\\/=+_`"
+SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+
+
+def hashed_grams(raw: bytes) -> np.ndarray:
+    """How many runs of four bytes fall into each of GRAM_CELLS cells."""
+    counts = np.zeros(GRAM_CELLS)
+    for start in range(0, len(raw) - 3, PIECE):
+        piece = np.frombuffer(raw, np.uint8, min(PIECE + 3, len(raw) - start), start).astype(np.uint32)
+        grams = piece[:-3] | piece[1:-2] << 8 | piece[2:-1] << 16 | piece[3:] << 24
+        # Multiplying by a large odd number spreads similar runs over the upper bits.
+        counts += np.bincount((grams * np.uint32(2654435761) >> 16) % GRAM_CELLS, minlength=GRAM_CELLS)
+    return counts
+
 
+def text_features(text: str) -> np.ndarray:
+    """What a text says and looks like: its words and short runs by hashed cell, its length, signs and repetition.
 
-def text_features(text: str) -> list[float]:
-    """What a text looks like: its length, its characters by kind, its words and how they repeat."""
-    raw, words = text.encode(), text.split()
-    size, count = max(len(raw), 1), max(len(words), 1)
-    shares = [(len(raw) - len(raw.translate(None, kind))) / size for kind in (UPPER, DIGITS, ENDS, MARKS, BARS, SIGNS)]
-    distinct = len(set(words))
-    return [log(size), *shares, *[min(s, 0.01) * 100 for s in shares[3:]], size / count if count < size else 0.0,
-            distinct / count, log(max(distinct, 1)) / log(count + 1), sum(map(eq, words, words[1:])) / count]
+    Cells hold the root of their share, so that a word counts by whether it occurs more than by how often.
+    """
+    raw = text.encode()
+    lowered = raw.lower()
+    words = lowered.split()
+    size, count, distinct = max(len(raw), 1), max(len(words), 1), len(set(words))
+    cells = np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % WORD_CELLS, minlength=WORD_CELLS)
+    shares = [(len(raw) - len(raw.translate(None, kind))) / size for kind in (UPPER, DIGITS, SIGNS)]
+    looks = [log(size), *shares, size / count if count < size else 0.0, distinct / count,
+             log(max(distinct, 1)) / log(count + 1), sum(map(eq, words, words[1:])) / count]
+    return np.concatenate([looks, np.sqrt(cells / count), np.sqrt(hashed_grams(lowered) / size)])
 
 
 @dataclass(frozen=True)
@@ -90,27 +113,40 @@ class View:
 def fit_view(features: np.ndarray, labels: np.ndarray) -> View:
     mean, spread = features.mean(axis=0), features.std(axis=0)
     spread = np.where(spread > 1e-9, spread, 1.0)
-    return View(mean, spread, fit_logistic((features - mean) / spread, labels))
+    return View(mean, spread, fit_logistic((features - mean) / spread, labels, penalty=PENALTY))
 
 
 def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Offset and slope that turn a view's logits into those of honest probabilities."""
-    return fit_logistic(logits[:, None], labels, penalty=0.01)
+    """Offset and slope that turn a view's logits into those of honest probabilities.
+
+    As Platt proposed, either class counts as if one more example had gone the
+    other way, so a few examples never prove near certainty.
+    """
+    good = labels == 1
+    wanted = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+    return fit_logistic(logits[:, None], wanted, penalty=0.01)
 
 
-def co_train(labelled: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> tuple[View, View]:
-    """Both views' classifiers after exchanging confident pseudo-labels; arguments hold one matrix per view."""
+def co_train(labelled: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.ndarray], held: list[np.ndarray],
+             held_labels: np.ndarray, rounds: int = ROUNDS) -> tuple[View, View]:
+    """Both views' classifiers after exchanging confident pseudo-labels; arguments hold one matrix per view.
+
+    How confident a view may be is measured on `held`, examples that neither view
+    learns from. So a view that knows nothing passes nothing on.
+    """
     given = [np.full(len(unlabelled[0]), -1) for _ in range(2)]  # pseudo-labels that each view has received
     views = [fit_view(x, labels) for x in labelled]
     for _ in range(rounds):
         for teacher, pupil in ((0, 1), (1, 0)):
-            logits = views[teacher].logits(labelled[teacher])
-            a, b = fit_calibration(logits, labels)
+            a, b = fit_calibration(views[teacher].logits(held[teacher]), held_labels)
             p = sigmoid(a + b * views[teacher].logits(unlabelled[teacher]))
             sure = np.flatnonzero((np.maximum(p, 1 - p) >= CONFIDENT) & (given[pupil] < 0))
-            # The surest of either class, in the proportion in which the teacher sees them.
-            for chosen in (sure[p[sure] > 0.5], sure[p[sure] <= 0.5]):
-                first = chosen[np.argsort(-np.abs(p[chosen] - 0.5), kind="stable")][:int(np.ceil(len(chosen) * PASSED_ON))]
+            # The surest of either class, in the proportion of the labelled examples, or the pupil would lean to one.
+            sides = [sure[p[sure] > 0.5], sure[p[sure] <= 0.5]]
+            shares = [labels.mean(), 1 - labels.mean()]
+            size = PASSED_ON * min(len(side) / share for side, share in zip(sides, shares))
+            for side, share in zip(sides, shares):
+                first = side[np.argsort(-np.abs(p[side] - 0.5), kind="stable")][:int(size * share)]
                 given[pupil][first] = (p[first] > 0.5).astype(int)
         for i in range(2):
             extra = given[i] >= 0
@@ -149,11 +185,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fields: Fields = Fields(), l
     # Only the columns that are read, since others may have the same names as those added here.
     read = docs.select(*[docs[c].alias(f"read {c}") for c in dict.fromkeys(astuple(fields))])
     sample = read.join(F.broadcast(chosen), read[f"read {fields.key}"] == F.col("id")).drop("id")
-    rows = _judged(sample, Fields(*[f"read {c}" for c in astuple(fields)]), ["label"], "content ARRAY<DOUBLE>, metadata ARRAY<DOUBLE>",
-                   lambda content, metadata: [pa.array(list(x), pa.list_(pa.float64())) for x in (content, metadata)])
-    rows = rows.orderBy("label", "content", "metadata").toArrow()
+    rows = _judged(sample, Fields(*[f"read {c}" for c in astuple(fields)]), ["label"], "content ARRAY<FLOAT>, metadata ARRAY<FLOAT>",
+                   lambda content, metadata: [pa.array(list(x.astype(np.float32))) for x in (content, metadata)])
+    # In an order that says nothing about the documents, since equally sure ones are passed on in it.
+    rows = rows.orderBy(F.xxhash64("content", "metadata"), "content", "metadata", "label").toArrow()
     marked = rows["label"].to_numpy()
-    features = [np.array(rows[c].to_pylist(), float) for c in ("content", "metadata")]
+    features = [rows[c].combine_chunks().flatten().to_numpy().astype(float).reshape(len(marked), -1) if len(marked)
+                else np.empty((0, 0)) for c in ("content", "metadata")]
     known, unknown = np.flatnonzero(marked >= 0), np.flatnonzero(marked < 0)
     if len(np.unique(marked[known])) < 2:
         return None
@@ -161,7 +199,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fields: Fields = Fields(), l
     learned = np.setdiff1d(known, held)
     if min(len(np.unique(marked[part])) for part in (held, learned)) < 2:
         held = learned = known
-    views = co_train([x[learned] for x in features], marked[learned], [x[unknown] for x in features])
+    views = co_train([x[learned] for x in features], marked[learned], [x[unknown] for x in features],
+                     [x[held] for x in features], marked[held])
     logits = [view.logits(x[held]) for view, x in zip(views, features)]
     scales = [fit_calibration(x, marked[held]) for x in logits]
     own = np.column_stack([a + b * x for (a, b), x in zip(scales, logits)])
