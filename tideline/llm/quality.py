@@ -111,9 +111,11 @@ class View:
 
 
 def fit_view(features: np.ndarray, labels: np.ndarray) -> View:
-    mean, spread = features.mean(axis=0), features.std(axis=0)
+    mean, spread = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float)
     spread = np.where(spread > 1e-9, spread, 1.0)
-    return View(mean, spread, fit_logistic((features - mean) / spread, labels, penalty=PENALTY))
+    scaled = features - mean
+    scaled /= spread
+    return View(mean, spread, fit_logistic(scaled, labels, penalty=PENALTY))
 
 
 def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -190,8 +192,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fields: Fields = Fields(), l
     # In an order that says nothing about the documents, since equally sure ones are passed on in it.
     rows = rows.orderBy(F.xxhash64("content", "metadata"), "content", "metadata", "label").toArrow()
     marked = rows["label"].to_numpy()
-    features = [rows[c].combine_chunks().flatten().to_numpy().astype(float).reshape(len(marked), -1) if len(marked)
+    features = [rows[c].combine_chunks().flatten().to_numpy().reshape(len(marked), -1) if len(marked)
                 else np.empty((0, 0)) for c in ("content", "metadata")]
+    del rows
     known, unknown = np.flatnonzero(marked >= 0), np.flatnonzero(marked < 0)
     if len(np.unique(marked[known])) < 2:
         return None
