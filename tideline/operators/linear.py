@@ -16,6 +16,9 @@ SGD (Bottou 2012), t = steps already taken:
     if y * (w.x + b) <= 1 (margin taken before the decay): w += eta * y * x, b += eta * y
 PA-I (Crammer et al. 2006), skipping rows with x.x = 0:
     tau = min(C, max(0, 1 - y * (w.x + b)) / x.x); w += tau * y * x; b += tau * y
+
+Classes may weigh more or less than 1 (`class_weights` among the hyperparameters, by
+label): a weight multiplies eta in what SGD adds, not in the decay, and C in PA-I.
 """
 
 from __future__ import annotations
@@ -86,12 +89,18 @@ class Shards:
         self.steps[at] += 1
 
 
+def _weights(hyper: dict, labels: np.ndarray) -> np.ndarray | float:
+    """Weight of each row, by its label."""
+    weights = hyper.get("class_weights")
+    return 1.0 if weights is None else np.asarray(weights, dtype=float)[labels][:, None]
+
+
 def _sgd_step(shards: Shards, at: np.ndarray, x: np.ndarray, labels: np.ndarray, hyper: dict) -> None:
     """One SGD step of the shards `at`, which are distinct, with one row each."""
     eta = (1.0 / (hyper["alpha"] * (hyper["sgd_t0"] + shards.steps[at])))[:, None]
     signs, margins = shards.signs_and_margins(at, x, labels)
     shards.weights[at] *= (1.0 - eta * hyper["alpha"])[:, :, None]
-    shards.move(at, x, np.where(margins <= 1.0, eta * signs, 0.0))
+    shards.move(at, x, np.where(margins <= 1.0, eta * _weights(hyper, labels) * signs, 0.0))
 
 
 def _pac_step(shards: Shards, at: np.ndarray, x: np.ndarray, labels: np.ndarray, hyper: dict) -> None:
@@ -99,7 +108,7 @@ def _pac_step(shards: Shards, at: np.ndarray, x: np.ndarray, labels: np.ndarray,
     square = (x * x).sum(1)[:, None]
     signs, margins = shards.signs_and_margins(at, x, labels)
     with np.errstate(divide="ignore", invalid="ignore"):
-        tau = np.minimum(hyper["pa_c"], np.maximum(0.0, 1.0 - margins) / square)
+        tau = np.minimum(hyper["pa_c"] * _weights(hyper, labels), np.maximum(0.0, 1.0 - margins) / square)
     shards.move(at, x, np.where(square > 0.0, tau * signs, 0.0))
 
 

@@ -20,7 +20,7 @@ tideline.operators.scoring.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +106,12 @@ class NaiveBayesModel:
         return cls([r["slot"] for r in rows], [r["n"] for r in rows],
                    [list(r["vec"]) for r in rows], [list(r["m2"]) for r in rows], **kw)
 
+    def weighted(self, weights: list[float]) -> "NaiveBayesModel":
+        """The model in which a row of class c counts as weights[c] rows."""
+        own = [weights[s] for s in self.slots]
+        return replace(self, counts=[n * w for n, w in zip(self.counts, own)],
+                       m2=[[v * w for v in m2] for m2, w in zip(self.m2, own)])
+
     @property
     def total(self) -> int:
         return sum(self.counts)

@@ -1,4 +1,4 @@
-"""Jobs that compare ways to train the incident classifiers: smoothing, feature scaling and years ahead."""
+"""Jobs that compare ways to train the incident classifiers: smoothing, feature scaling, class balance and years ahead."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from tideline.operators.naive_bayes import NaiveBayesModel
 from tideline.operators.scoring import score
 from tideline.plans import batches as bt
 from tideline.plans import common
-from tideline.plans.incremental import TrainingState, batch_accuracy, learn
+from tideline.plans.incremental import TrainingState, batch_accuracy, batch_confusion, learn
+from tideline.presets import Hyper
 from tideline.session import run_dir
 from tideline.sources import model_store as ms
 
@@ -75,6 +76,55 @@ def feature_scaling_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "scaling STRING, holdout_rows BIGINT, nb DOUBLE, sgd DOUBLE, pac DOUBLE")
 
 
+def balanced_weights(counts: dict[int, int], classes: int) -> list[float]:
+    """A weight for each class, so that all classes with rows weigh the same and all rows together as much as before."""
+    total, present = sum(counts.values()), len(counts)
+    return [total / (present * counts[c]) if c in counts else 0.0 for c in range(classes)]
+
+
+def averaged_figures(confusion: list[tuple], classes: int) -> tuple[float | None, float | None, float | None]:
+    """Accuracy, mean recall of the classes that occur, and mean F1 of all classes, from (label, pred, rows)."""
+    support, predicted, hits = ([0] * classes for _ in range(3))
+    for label, pred, n in confusion:
+        support[label] += n
+        if pred is not None:
+            predicted[pred] += n
+            hits[label] += n * (label == pred)
+    if not sum(support):
+        return None, None, None
+    recalls = [h / s for h, s in zip(hits, support) if s]
+    f1 = [2 * h / (p + s) if p + s else 0.0 for h, p, s in zip(hits, predicted, support)]
+    return sum(hits) / sum(support), sum(recalls) / len(recalls), sum(f1) / classes
+
+
+def class_balance_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout figures of the three classifiers with every incident weighing the same, and with every category.
+
+    A few categories hold most incidents. Balanced weights trade accuracy for
+    finding the rare ones, which mean recall and macro F1 show. Features are standardised.
+    """
+    rows = common.labelled(spark, folder).where("valid").persist()
+    used = standardised(rows, rows.where(~F.col("held_out")), common.DIMS)
+    train = used.where(~F.col("held_out")).select("row_id", "label", "features", "h").persist()
+    out = []
+    try:
+        # At most one count for each category.
+        counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+        for weighting, weights in (("none", None), ("balanced", balanced_weights(counts, common.CLASSES))):
+            state = learn(TrainingState.empty(common.DIMS, common.CLASSES), train, "row_id", CLASSIFIERS,
+                          Hyper.as_dict() | {"class_weights": weights})
+            if weights:
+                state.nb = state.nb.weighted(weights)
+            confusion = batch_confusion(state.models(), used.where("held_out"), CLASSIFIERS)
+            out += [(weighting, m, *averaged_figures([c[1:] for c in confusion if c[0] == m], common.CLASSES))
+                    for m in CLASSIFIERS]
+    finally:
+        train.unpersist()
+        rows.unpersist()
+    return spark.createDataFrame(out, "weighting STRING, model STRING, accuracy DOUBLE, mean_recall DOUBLE, "
+                                      "macro_f1 DOUBLE")
+
+
 def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each year's incidents that classifiers trained on all earlier years predict correctly.
 
