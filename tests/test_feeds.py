@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,6 +13,7 @@ from tideline import presets
 from tideline.functions.encoding import decode, encode, with_code
 from tideline.functions.timestamps import parse_occurred
 from tideline.operators.features import scoring_features, with_features
+from tideline.plans import feeds
 from tideline.sources import feeds as fd
 
 # Made-up incident records in the wire layout, for these tests only.
@@ -176,3 +178,13 @@ def test_reading_the_commit_log_does_not_grow(spark, tmp_path, monkeypatch):
     # A summary that was not finished doesn't count.
     (tmp_path / "commits" / "part-6" / "summary").mkdir(parents=True)
     assert commit_log.CommitLog(spark, str(tmp_path / "commits")).rows().count() == 17
+
+
+def test_line_text_is_not_copied_to_its_records(spark):
+    lines = fd.dedup_lines(_feed(spark, [LABELLED]))
+    rows = feeds.feed_training_rows(lines, VOCAB)
+    digest = hashlib.md5(LABELLED.encode()).hexdigest()
+    assert sorted(r["key"] for r in rows.collect()) == [f"{digest}:0", f"{digest}:1"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    after_explode = plan[:plan.index("Generate")]
+    assert "md5(cast(value" not in after_explode and "value#" not in after_explode
