@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.plans import batches as bt
 from tideline.plans import common, comparisons, evaluation, feeds, learning, scoring, streams
 from tideline.sources import feeds as fd
 
@@ -169,3 +170,32 @@ def test_accuracy_is_the_micro_average(spark, sf0001):
     micro = _by(evaluation.class_report(spark, sf0001).where("label = 'micro'"), "model")
     for (m,), r in _by(evaluation.accuracy(spark, sf0001), "model").items():
         assert math.isclose(micro[m,]["precision"], r["accuracy"]) and micro[m,]["support"] == r["rows"]
+
+
+def _feed_batches(spark, count, size, rest=0):
+    """Made-up training rows: `count` batches of `size` rows, and a last one of `rest`."""
+    rng = np.random.default_rng(5)
+    rows = [(b, b * 1000 + i, int(rng.integers(CLASSES)), rng.normal(size=DIMS).tolist(), True, int(rng.integers(2 ** 32)), i % 5 == 0)
+            for b in range(count + 1) for i in range(size if b < count else rest)]
+    return spark.createDataFrame(rows, "batch_id BIGINT, key BIGINT, label INT, features ARRAY<DOUBLE>, valid BOOLEAN, "
+                                       "h BIGINT, held_out BOOLEAN").repartition(3)
+
+
+def test_many_batches_need_few_jobs_and_give_the_same_models(spark, monkeypatch):
+    staged = _feed_batches(spark, 6, 60).persist()
+    ids, found = bt.batch_ids(staged), {}
+    for together in (True, False):
+        if not together:
+            monkeypatch.setattr(bt, "BATCH_ROWS", 0)
+        runs = []
+        state, logs = bt.run_batches(staged, ids, bt.empty_state(), "key",
+                                     on_run=lambda new, learned: runs.append((len(new), learned.where("slot = 0").count())))
+        assert [n for n, _ in runs] == ([1, 5] if together else [1] * 6)
+        found[together] = state.rows(), [log.row() for log in logs]
+    staged.unpersist()
+    (one, log), (each, same_log) = found[True], found[False]
+    assert log == same_log and len(log) == 6 and len(one) == len(each)
+    for a, b in zip(one, each):
+        assert a[:3] == b[:3] and np.allclose(a[3], b[3], rtol=1e-9)
+        assert (a[4] is None) == (b[4] is None) and (a[4] is None or np.allclose(a[4], b[4], rtol=1e-9, atol=1e-9))
+        assert a[5] == pytest.approx(b[5])
