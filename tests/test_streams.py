@@ -247,3 +247,23 @@ def test_scores_do_not_depend_on_how_many_versions_load_at_once(spark, sf0001):
     records = fd.unlabelled_records(feeds.feed_lines(spark, sf0001, "score_feed"), keep=["received_at"])
     parts = streams.score_as_of(records, common.model_table(spark, sf0001), common.vocab(spark, sf0001), at_once=1)
     assert sorted(map(str, parts.collect())) == sorted(map(str, streams.score_as_of_version(spark, sf0001).collect()))
+
+
+def test_state_is_kept_in_a_few_stores_for_each_core(spark, tmp_path):
+    import datetime
+    import os
+
+    cores, parts = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    start = datetime.datetime(2026, 3, 2, 6, 0, 0)
+    spark.createDataFrame([(i % 5, start, str(i % 5)) for i in range(20)], presets.FEED_SCHEMA).write.parquet(
+        str(tmp_path / "short.parquet"))
+    seen, usual = [], spark.conf.get(parts)
+    spark.conf.set(parts, 5 * cores)
+    try:
+        assert tr.run_to_end(tr.read_feed_stream(spark, str(tmp_path), "short", 1000),
+                             lambda df, epoch: seen.extend(r["value"] for r in df.collect()), str(tmp_path / "c"))
+        assert spark.conf.get(parts) == str(5 * cores)
+    finally:
+        spark.conf.set(parts, usual)
+    assert sorted(seen) == ["0", "1", "2", "3", "4"]
+    assert len([p for p in os.listdir(tmp_path / "c/state/0") if p.isdigit()]) <= 2 * cores
