@@ -71,6 +71,17 @@ def test_timed_runs_resume_where_they_stopped(spark, sf0001, tmp_path):
     assert log == [(0, 2, 40, 0), (1, 2, 40, 0)] and sink.learned == 2
 
 
+def test_timed_runs_end_soon_after_the_last_line(spark, tmp_path):
+    import time
+
+    spark.createDataFrame([("a",), ("b",)], "value STRING").coalesce(1).write.text(str(tmp_path / "text"))
+    seen, start = [], time.monotonic()
+    assert tr.run_timed(tr.read_text_stream(spark, str(tmp_path / "text")),
+                        lambda df, epoch: seen.extend(r["value"] for r in df.collect()), str(tmp_path / "c"), interval=4,
+                        timeout=60)
+    assert seen == ["a", "b"] and time.monotonic() - start < 15
+
+
 def test_scoring_needs_a_committed_version(spark):
     empty = spark.createDataFrame([], ms.TABLE_SCHEMA)
     try:
