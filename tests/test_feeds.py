@@ -188,3 +188,23 @@ def test_line_text_is_not_copied_to_its_records(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     after_explode = plan[:plan.index("Generate")]
     assert "md5(cast(value" not in after_explode and "value#" not in after_explode
+
+
+def test_line_text_is_searched_once(spark):
+    records = fd.labelled_records(_feed(spark, [LABELLED]))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Contains(") == 3 and records.count() == 2  # once for each of three marks
+
+
+def test_naive_bayes_over_batches_reads_each_line_once(spark, sf0001, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    lines = _feed(spark, [LABELLED.replace("EXAMPLE", f"EXAMPLE {i}") for i in range(40)])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(feeds, "feed_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
+    state = {r["slot"]: r["n"] for r in feeds.nb_multi_batch(spark, sf0001).collect()}
+    assert set(state) == {9, 38} and read.value == 40
