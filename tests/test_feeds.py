@@ -208,3 +208,11 @@ def test_naive_bayes_over_batches_reads_each_line_once(spark, sf0001, monkeypatc
     monkeypatch.setattr(feeds, "feed_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
     state = {r["slot"]: r["n"] for r in feeds.nb_multi_batch(spark, sf0001).collect()}
     assert set(state) == {9, 38} and read.value == 40
+
+
+def test_many_arrival_batches_are_staged_in_few_files(spark, sf0001, monkeypatch):
+    lines = _feed(spark, [LABELLED] * 300)
+    monkeypatch.setattr(feeds, "feed_lines", lambda *_: lines)
+    staged = feeds.staged_feed(spark, sf0001, VOCAB, "few-files")
+    assert staged.select("batch_id").distinct().count() == 100
+    assert staged.count() == 600 and len(staged.inputFiles()) <= 8
