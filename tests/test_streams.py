@@ -278,3 +278,10 @@ def test_state_is_kept_in_a_few_stores_for_each_core(spark, tmp_path):
         spark.conf.set(parts, usual)
     assert sorted(seen) == ["0", "1", "2", "3", "4"]
     assert len([p for p in os.listdir(tmp_path / "c/state/0") if p.isdigit()]) <= 2 * cores
+
+
+def test_log_of_many_small_batches_is_kept_in_few_files(spark, sf0001, tmp_path):
+    sink = streams.training_sink(spark, sf0001, str(tmp_path))
+    sink(spark.createDataFrame(_labelled_lines(24), presets.FEED_SCHEMA), 0)  # two lines make a batch
+    assert sink.learned == tr.log_table(spark, sink).count() == 12
+    assert len(spark.read.parquet(sink.log_path).inputFiles()) < 6
