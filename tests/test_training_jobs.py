@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.operators import linear
 from tideline.plans import batches as bt
 from tideline.plans import common, comparisons, evaluation, feeds, learning, scoring, streams
 from tideline.sources import feeds as fd
@@ -199,3 +201,14 @@ def test_many_batches_need_few_jobs_and_give_the_same_models(spark, monkeypatch)
         assert a[:3] == b[:3] and np.allclose(a[3], b[3], rtol=1e-9)
         assert (a[4] is None) == (b[4] is None) and (a[4] is None or np.allclose(a[4], b[4], rtol=1e-9, atol=1e-9))
         assert a[5] == pytest.approx(b[5])
+
+
+def test_trainings_with_different_shard_counts_run_side_by_side(spark, sf0001, monkeypatch):
+    fit, together = linear.fit, Barrier(4, timeout=60)
+
+    def waiting(*args, **kwargs):
+        together.wait()
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(linear, "fit", waiting)
+    assert [r["shards"] for r in learning.linear_shard_sweep(spark, sf0001).collect()] == [4, 4, 16, 16, 64, 64, 256, 256]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,18 +227,22 @@ def linear_shard_sweep(spark: SparkSession, folder: str, shards=(4, 16, 64, 256)
     """Holdout accuracy of SGD and passive-aggressive trained with different shard counts.
 
     Parameter mixing trades accuracy for parallelism: more shards run side by
-    side, and each learns from fewer rows before they are averaged.
+    side, and each learns from fewer rows before they are averaged. A few shards
+    keep few tasks busy, so all the trainings run at the same time.
     """
     voc = common.vocab(spark, folder)
     rows = _train_rows(spark, folder, voc).persist()
     hold = common.holdout_rows(spark, folder, voc).select("label", "features").persist()
-    out = []
+
+    def trained(count: int) -> list[tuple]:
+        start = {m: LinearModel.zeros(common.CLASSES, common.DIMS) for m in ("sgd", "pac")}
+        fitted = linear.fit(with_shard(rows, count), start, common.DIMS, count, "row_id")
+        acc = batch_accuracy(ms.Models(None, fitted["sgd"], fitted["pac"], None), hold, ("sgd", "pac"))
+        return [(count, m, int(acc["rows"]), acc["correct"][m], acc["accuracy"][m]) for m in ("sgd", "pac")]
+
     try:
-        for s in shards:
-            start = {m: LinearModel.zeros(common.CLASSES, common.DIMS) for m in ("sgd", "pac")}
-            fitted = linear.fit(with_shard(rows, s), start, common.DIMS, s, "row_id")
-            acc = batch_accuracy(ms.Models(None, fitted["sgd"], fitted["pac"], None), hold, ("sgd", "pac"))
-            out += [(s, m, int(acc["rows"]), acc["correct"][m], acc["accuracy"][m]) for m in ("sgd", "pac")]
+        with ThreadPoolExecutor(max_workers=len(shards)) as pool:
+            out = [row for figures in pool.map(trained, shards) for row in figures]
     finally:
         rows.unpersist()
         hold.unpersist()
