@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tideline import presets
 from tideline.operators import linear
 from tideline.plans import batches as bt
-from tideline.plans import common, comparisons, evaluation, feeds, learning, scoring, streams
+from tideline.plans import common, comparisons, evaluation, feeds, learning, runs, scoring, streams
 from tideline.sources import feeds as fd
 
 MODELS = ("nb", "sgd", "pac", "mbk")
@@ -203,6 +204,24 @@ def test_many_batches_need_few_jobs_and_give_the_same_models(spark, monkeypatch)
         assert a[5] == pytest.approx(b[5])
 
 
+def test_batch_rows_are_put_in_order_before_the_models_tasks(spark):
+    staged = _feed_batches(spark, 6, 60)
+    learned = runs.learn_run(bt.empty_state(), staged, "key", MODELS[:3], presets.Hyper.as_dict())
+    plan = learned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2, "the tasks that learn get one row per batch"
+
+
+def test_replays_of_different_batch_sizes_run_side_by_side(spark, sf0001, monkeypatch):
+    replay, together = feeds.replay_incidents, Barrier(3, timeout=60)
+
+    def waiting(*args, **kwargs):
+        together.wait()
+        return replay(*args, **kwargs)
+
+    monkeypatch.setattr(feeds, "replay_incidents", waiting)
+    assert feeds.batch_size_comparison(spark, sf0001).count() == 12
+
+
 def test_trainings_with_different_shard_counts_run_side_by_side(spark, sf0001, monkeypatch):
     fit, together = linear.fit, Barrier(4, timeout=60)
 
