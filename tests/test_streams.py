@@ -55,6 +55,19 @@ def test_feed_in_several_files_is_scored_once_and_kept_current(spark, sf0001, tm
         assert _rows(got) == want
 
 
+def test_resumed_scoring_restarts_seldom(spark, sf0001, tmp_path, monkeypatch):
+    folder, run, ended = _split_feed(spark, sf0001, tmp_path / "split", "score_feed", parts=5), tr.run_to_end, []
+
+    def counted(*args):
+        ended.append(run(*args))
+        return ended[-1]
+
+    monkeypatch.setattr(tr, "run_to_end", counted)
+    again = _rows(streams.stream_score_resume(spark, folder))
+    assert ended[-1] and 2 < len(ended) < 5
+    assert again == _rows(streams.stream_score(spark, sf0001))
+
+
 def test_timed_runs_resume_where_they_stopped(spark, sf0001, tmp_path):
     lines = [value for _, _, value in _labelled_lines(4)]
     for i, part in enumerate((lines[:2], lines[2:])):
